@@ -5,16 +5,28 @@ An address becomes its family (4 or 6) and a 32- or 128-character string of
 a full-length prefix. Invalid text (octet above 255, bad group, trailing
 remark, bad length) yields NULL bits and so matches nothing. Prefix strings
 let containment be an equi-join instead of a nested-loop range join.
+
+Intermediate values are bound once with ``let`` (a one-element
+``transform``), so the expressions stay compact even after Catalyst inlines
+them into pushed-down filters and join keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _V4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
 _V4_TAIL = r"^(.*:)(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})$"
 _HEX_GROUP = "^[0-9a-f]{1,4}$"
+_EMPTY = F.array().cast("array<string>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def family(text: Column) -> Column:
@@ -23,22 +35,34 @@ def family(text: Column) -> Column:
 
 
 def _octets(dotted: Column) -> Column:
-    return F.transform(F.split(dotted, r"\."), lambda o: o.cast("int"))
-
-
-def _octets_ok(dotted: Column) -> Column:
-    return dotted.rlike(_V4) & F.forall(_octets(dotted), lambda o: o <= 255)
+    """Four octet values of dotted text, or NULL unless it is a valid IPv4 address."""
+    parsed = F.when(dotted.rlike(_V4), F.transform(F.split(dotted, r"\."), lambda o: o.cast("int")))
+    return let(parsed, lambda o: F.when(F.forall(o, lambda x: x <= 255), o))
 
 
 def ipv4_bits(text: Column) -> Column:
     """32-character bit string of a dotted IPv4 address, or NULL."""
-    bits = F.array_join(
-        F.transform(_octets(text), lambda o: F.lpad(F.bin(o.cast("long")), 8, "0")), "")
-    return F.when(_octets_ok(text), bits)
+    return let(_octets(text), lambda o: F.array_join(
+        F.transform(o, lambda x: F.lpad(F.bin(x.cast("long")), 8, "0")), ""))
+
 
+def _groups(hexed: Column) -> Column:
+    """The eight hex groups of IPv6 text with '::' expanded, or NULL."""
+    def split_halves(halves: Column) -> Column:
+        def side(part: Column) -> Column:
+            return F.when(part == "", _EMPTY).otherwise(F.split(part, ":", -1))
 
-def _hex16(octet_hi: Column, octet_lo: Column) -> Column:
-    return F.lower(F.hex(octet_hi * 256 + octet_lo))
+        def expand(left: Column) -> Column:
+            def with_right(right: Column) -> Column:
+                n_given = F.size(left) + F.size(right)
+                return F.when(n_given <= 7, F.concat(
+                    left, F.array_repeat(F.lit("0"), F.lit(8) - n_given), right))
+            return let(side(F.try_element_at(halves, F.lit(2))), with_right)
+
+        plain = F.split(hexed, ":", -1)
+        return (F.when(F.size(halves) == 2, let(side(F.element_at(halves, 1)), expand))
+                .when((F.size(halves) == 1) & (F.size(plain) == 8), plain))
+    return let(F.split(hexed, "::", -1), split_halves)
 
 
 def ipv6_bits(text: Column) -> Column:
@@ -47,32 +71,23 @@ def ipv6_bits(text: Column) -> Column:
     Handles '::' compression and an embedded dotted IPv4 tail
     ('::ffff:10.1.2.3'); hex digits may be of either case.
     """
-    s = F.lower(text)
-    tail = F.regexp_extract(s, _V4_TAIL, 2)
-    has_tail = s.rlike(_V4_TAIL)
-    o = _octets(tail)
-    tail_hex = F.concat(_hex16(o[0], o[1]), F.lit(":"), _hex16(o[2], o[3]))
-    hexed = F.when(has_tail, F.concat(F.regexp_extract(s, _V4_TAIL, 1), tail_hex)).otherwise(s)
-    tail_ok = ~has_tail | _octets_ok(tail)
-
-    halves = F.split(hexed, "::", -1)
-    compressed = F.size(halves) == 2
-
-    def groups_of(part: Column) -> Column:
-        return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":", -1))
-
-    left = groups_of(halves[0])
-    right = groups_of(halves[1])
-    n_given = F.size(left) + F.size(right)
-    filled = F.concat(left, F.array_repeat(F.lit("0"), F.lit(8) - n_given), right)
-    plain = F.split(hexed, ":", -1)
-    groups = F.when(compressed & (n_given <= 7), filled) \
-        .when(~hexed.contains("::") & (F.size(plain) == 8), plain)
-    valid = (tail_ok & hexed.rlike("^[0-9a-f:]+$") & (F.size(halves) <= 2)
-             & F.forall(groups, lambda g: g.rlike(_HEX_GROUP)))
-    bits = F.array_join(
-        F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
-    return F.when(valid & groups.isNotNull(), bits)
+    def with_s(s: Column) -> Column:
+        def with_tail(tail: Column) -> Column:
+            def tail_as_hex(o: Column) -> Column:
+                hi = F.lower(F.hex(F.element_at(o, 1) * 256 + F.element_at(o, 2)))
+                lo = F.lower(F.hex(F.element_at(o, 3) * 256 + F.element_at(o, 4)))
+                return F.concat(F.regexp_extract(s, _V4_TAIL, 1), hi, F.lit(":"), lo)
+            return F.when(tail == "", s).otherwise(let(_octets(tail), tail_as_hex))
+
+        def with_hexed(hexed: Column) -> Column:
+            def with_groups(groups: Column) -> Column:
+                ok = hexed.rlike("^[0-9a-f:]+$") & F.forall(groups, lambda g: g.rlike(_HEX_GROUP))
+                return F.when(ok, F.array_join(
+                    F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), ""))
+            return let(_groups(hexed), with_groups)
+
+        return let(let(F.regexp_extract(s, _V4_TAIL, 2), with_tail), with_hexed)
+    return let(F.lower(text), with_s)
 
 
 def address_bits(text: Column) -> Column:
@@ -80,19 +95,21 @@ def address_bits(text: Column) -> Column:
     return F.when(text.contains(":"), ipv6_bits(text)).otherwise(ipv4_bits(text))
 
 
-def network_parts(entry: Column) -> dict[str, Column]:
-    """Family, prefix length and prefix bits of a network entry.
-
-    ``prefix`` is NULL for entries that are not a valid network.
-    """
+def network_struct(entry: Column) -> Column:
+    """struct(family, prefix_len, prefix) of a network entry; NULL fields if invalid."""
     has_len = entry.contains("/")
     addr = F.when(has_len, F.substring_index(entry, "/", 1)).otherwise(entry)
-    fam = family(addr)
-    full = F.when(fam == 6, F.lit(128)).otherwise(F.lit(32))
-    after = F.regexp_extract(entry, r"^[^/]*/(.*)$", 1)
-    len_ok = ~has_len | after.rlike(r"^\d{1,3}$")
-    plen = F.when(has_len, F.when(after.rlike(r"^\d{1,3}$"), after.cast("int"))).otherwise(full)
-    bits = address_bits(addr)
-    valid = len_ok & bits.isNotNull() & (plen <= full)
-    prefix = F.when(valid, F.substring(bits, F.lit(1), plen))
-    return {"family": fam, "prefix_len": F.when(valid, plen), "prefix": prefix}
+
+    def with_addr(a: Column) -> Column:
+        fam = family(a)
+        full = F.when(fam == 6, F.lit(128)).otherwise(F.lit(32))
+        after = F.regexp_extract(entry, r"^[^/]*/(.*)$", 1)
+        plen = F.when(~has_len, full).when(after.rlike(r"^\d{1,3}$"), after.cast("int"))
+
+        def with_parts(parts: Column) -> Column:
+            bits, n = parts["bits"], parts["n"]
+            valid = bits.isNotNull() & n.isNotNull() & (n <= full)
+            return F.struct(fam.alias("family"), F.when(valid, n).alias("prefix_len"),
+                            F.when(valid, F.substring(bits, F.lit(1), n)).alias("prefix"))
+        return let(F.struct(address_bits(a).alias("bits"), plen.alias("n")), with_parts)
+    return let(addr, with_addr)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from honeylake.functions.ipaddr import address_bits, family, network_parts
+from honeylake.functions.ipaddr import address_bits, family, network_struct
 from honeylake.operators.exclusion import drop_excluded
 from honeylake.schemas import (ADDRESS_FEEDS, FIRST_PARTY, LABEL_SEPARATOR, NETWORK_FEED,
                                SOURCE_LABELS)
@@ -49,8 +49,8 @@ def network_entries(feed_lines: DataFrame, feed: str = NETWORK_FEED) -> DataFram
             .select(F.trim("entry").alias("network"))
             .where(F.col("network") != "")
             .distinct())
-    parts = network_parts(F.col("network"))
-    return (nets.select("network", *[v.alias(k) for k, v in parts.items()])
+    parts = nets.select("network", network_struct(F.col("network")).alias("p"))
+    return (parts.select("network", "p.family", "p.prefix_len", "p.prefix")
             .where(F.col("prefix").isNotNull()))
 
 
