@@ -20,6 +20,8 @@ from honeylake.operators.dedup import dedup_events, distinct_records
 from honeylake.operators.exclusion import drop_excluded, excluded_addresses
 from honeylake.operators.incidents import flatten_incidents
 from honeylake.operators.threat import ip_universe, threat_scores, with_threat
+from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, FIREWALL_KEY_SQL,
+                                        HTTP_KEY_SQL)
 from honeylake.sources.tables import LogTables
 
 HTTP_PAYLOAD = ["received_at", "source_file", "clientSSLProtocol"]
@@ -163,3 +165,19 @@ def address_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def address_threat_scores(spark: SparkSession, root: str) -> DataFrame:
     return Deployment(spark, root).scores
+
+
+# -- reference SQL (DuckDB, tables as views) ------------------------------------------
+
+CURATION_SQL = {
+    "dedup_http_events": f"SELECT DISTINCT {HTTP_KEY_SQL} FROM http_events",
+    "dedup_firewall_events": f"SELECT DISTINCT {FIREWALL_KEY_SQL} FROM fw_events",
+    "country_dim": f"WITH {COUNTRY_CTE} SELECT * FROM countries",
+    "ip_universe": (
+        f"WITH {EXCLUDED_CTE}, seen AS ("
+        "SELECT clientIP AS ip, false AS inc FROM fw_events UNION ALL "
+        "SELECT clientIP, false FROM http_events UNION ALL "
+        "SELECT src_ip, true FROM incident_records) "
+        "SELECT ip AS clientIP, bool_or(inc) AS is_incident FROM seen WHERE ip IS NOT NULL "
+        "AND ip NOT IN (SELECT ip FROM excluded) GROUP BY ip"),
+}

@@ -10,7 +10,8 @@ from honeylake.operators.graph import connected_components
 from honeylake.operators.threat import labels_of, match_cidr_feeds, match_ip_feeds, with_threat
 from honeylake.plans.curate import Deployment
 from honeylake.plans.members import BAIT_PATH, MIN_ENTROPY, high_entropy_paths
-from honeylake.schemas import SOURCE_LABELS
+from honeylake.plans.sql_common import EXCLUDED_CTE, ua_sql
+from honeylake.schemas import ADDRESS_FEEDS, SOURCE_LABELS
 from honeylake.sources.tables import LogTables
 
 TOR_COUNTRY_CODE = "T1"
@@ -225,3 +226,25 @@ def shared_path_clusters(spark: SparkSession, root: str,
     return (labels.join(sizes, "component").join(items, "component")
             .select(F.col("node").alias("clientIP"), F.col("component").alias("cluster_id"),
                     "cluster_size", "shared_paths").orderBy("cluster_id", "clientIP"))
+
+
+# -- reference SQL (DuckDB, tables as views) ------------------------------------------
+
+_FEEDS_SQL = ", ".join(f"'{f}'" for f in ADDRESS_FEEDS)
+_UA = ua_sql("user_agent")
+
+INVESTIGATION_SQL = {
+    "classify_user_agents": (
+        "WITH a AS (SELECT userAgent AS user_agent FROM http_events UNION "
+        "SELECT userAgent FROM fw_events) "
+        f"SELECT user_agent, {_UA['uaBrowser']} AS browser, {_UA['uaOS']} AS os, "
+        f"{_UA['uaDevice']} AS device FROM a"),
+    "match_ip_feeds": (
+        f"WITH {EXCLUDED_CTE}, u AS (SELECT DISTINCT ip FROM ("
+        "SELECT clientIP AS ip FROM fw_events UNION ALL SELECT clientIP FROM http_events "
+        "UNION ALL SELECT src_ip FROM incident_records) s WHERE ip IS NOT NULL "
+        "AND ip NOT IN (SELECT ip FROM excluded)), "
+        "f AS (SELECT DISTINCT feed, trim(entry, ' ') AS ip FROM feed_lines "
+        f"WHERE feed IN ({_FEEDS_SQL}) AND NOT regexp_matches(trim(entry, ' '), '^\\s*$')) "
+        "SELECT u.ip AS clientIP, f.feed FROM u JOIN f ON f.ip = u.ip"),
+}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from honeylake import schemas
 from honeylake.operators.exclusion import drop_excluded, excluded_addresses, is_excluded
+from honeylake.plans.sql_common import EXCLUDED_CTE
 from honeylake.sources import archive
 from honeylake.sources.fs import job_done
 from honeylake.sources.tables import LogTables
@@ -225,3 +226,15 @@ def scrub_archive(spark: SparkSession, root: str) -> DataFrame:
 def scrub_http_archive(spark: SparkSession, root: str) -> DataFrame:
     """Import the HTTP log into an archive, scrub it, and read it back."""
     return _scrub(spark, root, "http")
+
+
+# -- reference SQL (DuckDB, tables as views) ------------------------------------------
+
+MAINTENANCE_SQL = {
+    "scrub_report": (
+        f"WITH {EXCLUDED_CTE}, m AS (SELECT source_file, "
+        "coalesce(clientIP IN (SELECT ip FROM excluded), false) AS x FROM fw_events) "
+        "SELECT source_file, count(*) FILTER (WHERE x) AS removed, "
+        "count(*) FILTER (WHERE NOT x) AS kept, count(*) FILTER (WHERE x) > 0 AS changed "
+        "FROM m GROUP BY 1 ORDER BY 1"),
+}

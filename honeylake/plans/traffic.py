@@ -18,6 +18,8 @@ from honeylake.functions.useragent import browser, device, operating_system
 from honeylake.operators.aggregates import bottom_k, by_total, count_by, top_k, unique_ips
 from honeylake.operators.countries import with_country
 from honeylake.plans.curate import Deployment
+from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, FIREWALL_KEY_SQL, HTTP_KEY_SQL,
+                                        curated_cte, ua_sql)
 
 
 @dataclass(frozen=True)
@@ -253,3 +255,48 @@ def waf_unique_ips_per_day(spark, root):
 def waf_unique_ips_per_hour(spark, root):
     """Distinct client addresses per UTC hour of firewall events."""
     return unique_ips_report(spark, root, "firewall", "hour")
+
+
+# -- reference SQL (DuckDB, tables as views) ------------------------------------------
+
+def _count_report_sql(spec: CountReport, k: int = 10) -> str:
+    table, key = (("http_events", HTTP_KEY_SQL) if spec.log == "http"
+                  else ("fw_events", FIREWALL_KEY_SQL))
+    value = spec.column
+    ctes = [EXCLUDED_CTE, COUNTRY_CTE, curated_cte("rows0", table, key)]
+    if spec.column == "country_name":
+        ctes.append("rows1 AS (SELECT r.*, c.country_name FROM rows0 r LEFT JOIN countries c "
+                    "ON c.country_code = r.clientCountryName)")
+    elif spec.column in ("uaOS", "uaDevice", "uaBrowser"):
+        ctes.append(f"rows1 AS (SELECT *, {ua_sql()[spec.column]} AS {spec.column} FROM rows0)")
+    else:
+        ctes.append("rows1 AS (SELECT * FROM rows0)")
+    where = [f"{value} IS NOT NULL"]
+    if spec.drop_empty:
+        where.append(f"{value} <> ''")
+    for v in spec.exclude:
+        where.append(f"{value} <> '{v}'")
+    if spec.tor_only:
+        where.append(f"clientCountryName = '{TOR_COUNTRY_CODE}'")
+    body = (f"SELECT {value} AS {spec.alias}, count(*) AS total FROM rows1 "
+            f"WHERE {' AND '.join(where)} GROUP BY 1")
+    order = {"top": f"ORDER BY total DESC, {spec.alias} LIMIT {k}",
+             "bottom": f"ORDER BY total ASC, {spec.alias} LIMIT {k}",
+             "all": f"ORDER BY total DESC, {spec.alias}"}[spec.rank]
+    return f"WITH {', '.join(ctes)} {body} {order}"
+
+
+def _unique_ips_sql(table: str, unit: str) -> str:
+    return (f"WITH {EXCLUDED_CTE} SELECT date_trunc('{unit}', datetime) AS {unit}, "
+            f"count(DISTINCT clientIP) AS unique_ips FROM {table} WHERE clientIP IS NOT NULL "
+            f"AND clientIP NOT IN (SELECT ip FROM excluded) AND datetime IS NOT NULL "
+            f"GROUP BY 1 ORDER BY 1")
+
+
+TRAFFIC_REPORT_SQL = {name: _count_report_sql(spec) for name, spec in COUNT_REPORTS.items()}
+TRAFFIC_REPORT_SQL.update({
+    "http_unique_ips_per_day": _unique_ips_sql("http_events", "day"),
+    "http_unique_ips_per_hour": _unique_ips_sql("http_events", "hour"),
+    "waf_unique_ips_per_day": _unique_ips_sql("fw_events", "day"),
+    "waf_unique_ips_per_hour": _unique_ips_sql("fw_events", "hour"),
+})
