@@ -40,9 +40,18 @@ def _octets(dotted: Column) -> Column:
 
 
 def ipv4_bits(text: Column) -> Column:
-    """32-character bit string of a dotted IPv4 address, or NULL."""
-    return let(_octets(text), lambda o: F.array_join(
-        F.transform(o, lambda x: F.lpad(F.bin(x.cast("long")), 8, "0")), ""))
+    """32-character bit string of a dotted IPv4 address, or NULL.
+
+    Written without lambdas so it stays in generated code: most addresses
+    are IPv4, and this is evaluated once per distinct address.
+    """
+    parts = F.split(text, r"\.")
+    octets = [F.element_at(parts, i).cast("int") for i in range(1, 5)]
+    valid = text.rlike(_V4)
+    for o in octets:
+        valid = valid & (o <= 255)
+    bits = F.concat(*[F.lpad(F.bin(o.cast("long")), 8, "0") for o in octets])
+    return F.when(valid, bits)
 
 
 def _groups(hexed: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from honeylake.functions.entropy import entropy_floor_length, shannon_entropy
+from honeylake.functions.entropy import entropy_floor_length, entropy_of_texts
 from honeylake.functions.masking import mask_address
 from honeylake.functions.timefmt import render
 from honeylake.operators.aggregates import span_aggregates, span_columns
@@ -82,7 +82,7 @@ def members_attack_chain(spark: SparkSession, root: str, token: str | None = Non
 def path_entropy_of(paths: DataFrame, column: str = "clientRequestPath") -> DataFrame:
     """(path, entropy_score) per distinct path longer than five characters."""
     distinct = (paths.where(F.length(column) > 5).select(F.col(column).alias("path")).distinct())
-    return distinct.select("path", shannon_entropy(F.col("path")).alias("entropy_score"))
+    return entropy_of_texts(distinct, "path")
 
 
 def path_entropy(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +100,9 @@ def high_entropy_paths(kept_http: DataFrame, min_entropy: float = MIN_ENTROPY) -
     long_paths = kept_http.where((F.length("clientRequestPath") > 5)
                                  & (F.length("clientRequestPath") > F.lit(floor)))
     distinct = long_paths.select("clientRequestPath").distinct()
-    scored = distinct.withColumn("entropy", F.round(shannon_entropy(F.col("clientRequestPath")), 3))
-    return scored.where(F.col("entropy") > F.lit(min_entropy))
+    scored = entropy_of_texts(distinct, "clientRequestPath", "__e")
+    return (scored.select("clientRequestPath", F.round("__e", 3).alias("entropy"))
+            .where(F.col("entropy") > F.lit(min_entropy)))
 
 
 def members_high_entropy(spark: SparkSession, root: str,
