@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from honeylake import schemas
 from honeylake.session import ensure_utc
@@ -18,13 +20,29 @@ _SCHEMAS = {
 }
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns of ``schema`` in its order and types.
+
+    A stored value that does not fit its declared type becomes NULL
+    (``try_cast``) instead of failing the job; a missing column is NULL;
+    columns not in the schema are dropped.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if f.name not in stored:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif stored[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` (with an explicit schema for the logs)."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    reader = spark.read
-    if name in _SCHEMAS:
-        reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(path)
+    """Read ``<root>/<name>.parquet``; the logs are conformed to their schemas."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return conform(df, _SCHEMAS[name]) if name in _SCHEMAS else df
 
 
 @dataclass

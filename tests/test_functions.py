@@ -137,3 +137,15 @@ def test_mask_address(spark):
                                "ip string")
     got = [r.m for r in df.select(mask_address(F.col("ip")).alias("m")).collect()]
     assert got == ["10.1.x.x", "::ffff:10.1.x.x", "2001:db8::1", None]
+
+
+def test_conform_nulls_values_that_do_not_fit(spark):
+    from honeylake.sources.tables import conform
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    # A made-up status column stored as text, with one value that is not a number.
+    df = spark.createDataFrame([("200", "x"), ("oops", "y")], "edgeResponseStatus string, extra string")
+    schema = StructType([StructField("edgeResponseStatus", IntegerType()),
+                         StructField("zone", StringType())])
+    rows = conform(df, schema).collect()
+    assert [tuple(r) for r in rows] == [(200, None), (None, None)]
