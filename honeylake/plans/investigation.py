@@ -58,16 +58,20 @@ def ip_profile(spark: SparkSession, root: str) -> DataFrame:
     f = d.firewall_rows(payload=False).select(
         "clientIP", F.col("datetime").alias("t"), F.lit(0).alias("h"), F.lit(1).alias("f"),
         F.lit(0).alias("i"), none.alias("token"))
-    i = d.incidents_kept().select(
+    incidents = d.incidents_kept()
+    i = incidents.select(
         F.col("src_ip").alias("clientIP"), F.col("timestamp").alias("t"), F.lit(0).alias("h"),
         F.lit(0).alias("f"), F.lit(1).alias("i"), "token")
     activity = h.unionByName(f).unionByName(i).groupBy("clientIP").agg(
         F.sum("h").cast("bigint").alias("http_requests"),
         F.sum("f").cast("bigint").alias("firewall_events"),
         F.sum("i").cast("bigint").alias("incidents"),
-        F.countDistinct("token").alias("tokens"),
         F.min("t").alias("first_seen"), F.max("t").alias("last_seen"))
-    out = d.scores.join(activity, "clientIP", "left")
+    # Distinct tokens come from the incidents alone, so the distinct count
+    # does not expand the much larger request rows.
+    tokens = incidents.groupBy(F.col("src_ip").alias("clientIP")).agg(
+        F.countDistinct("token").alias("tokens"))
+    out = d.scores.join(activity, "clientIP", "left").join(tokens, "clientIP", "left")
     for c in ("http_requests", "firewall_events", "incidents", "tokens"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out.select("clientIP", "http_requests", "firewall_events", "incidents", "tokens",
@@ -176,9 +180,13 @@ def incident_prior_requests(spark: SparkSession, root: str,
               .withColumn("ba", F.floor(F.col("a") / 3600))
               .withColumn("bb", F.floor(F.col("b") / 3600)))
     per_hour = points.withColumn("bucket", F.explode(F.sequence("ba", "bb")))
+    # Only requests from incident sources can count: a semi join first keeps
+    # the three aggregations below to that (usually tiny) share of traffic.
+    sources = points.select("ip").distinct()
     http = (d.http_rows(payload=False).where(F.col("datetime").isNotNull())
             .select(F.col("clientIP").alias("ip"), F.unix_seconds("datetime").alias("s"),
                     F.col("clientRequestPath").alias("path"))
+            .join(sources, "ip", "left_semi")
             .withColumn("bucket", F.floor(F.col("s") / 3600)))
     hour_counts = http.groupBy("ip", "bucket").agg(F.count(F.lit(1)).alias("n"))
     sec_counts = http.groupBy("ip", "bucket", "s").agg(F.count(F.lit(1)).alias("n"))
