@@ -95,13 +95,26 @@ def _score_columns(flags: dict[str, Column]) -> dict[str, Column]:
 def threat_scores(universe: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Score and labels per address of ``universe`` (clientIP, is_incident).
 
-    Feed hits are computed once per distinct address, reduced to one row of
-    flags per address, and left-joined back, so addresses on no feed score 0
-    with NULL labels and every incident address scores at least 1.
+    Feed hits are reduced to one row of flags per address and left-joined
+    back, so addresses on no feed score 0 with NULL labels and every
+    incident address scores at least 1. Both hit branches carry the whole
+    universe (address and incident flag), so the three uses of it plan the
+    same subtree and Spark computes its shuffle once and reuses it.
     """
-    exact = match_ip_feeds(universe, feed_lines)
-    cidr = match_cidr_feeds(universe, feed_lines).select(
-        "clientIP", F.lit(NETWORK_FEED).alias("feed"))
+    entries = address_feed_entries(feed_lines)
+    exact = (universe.join(entries, universe["clientIP"] == entries["ip"])
+             .select("clientIP", "feed", "is_incident"))
+    nets = network_entries(feed_lines)
+    lengths = nets.select("family", "prefix_len").distinct()
+    ip = F.col("clientIP")
+    addr = (universe.select("clientIP", "is_incident", family(ip).alias("family"),
+                            address_bits(ip).alias("bits"))
+            .where(F.col("bits").isNotNull()))
+    cidr = (addr.join(F.broadcast(lengths), "family")
+            .select("clientIP", "is_incident", "family", "prefix_len",
+                    F.substring("bits", F.lit(1), F.col("prefix_len")).alias("prefix"))
+            .join(nets, ["family", "prefix_len", "prefix"])
+            .select("clientIP", F.lit(NETWORK_FEED).alias("feed"), "is_incident"))
     hits = exact.unionByName(cidr)
     per_ip = hits.groupBy("clientIP").agg(
         *[F.max(F.col("feed") == label).alias(f"hit_{i}")

@@ -22,6 +22,7 @@ from honeylake.operators.incidents import flatten_incidents
 from honeylake.operators.threat import ip_universe, threat_scores, with_threat
 from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, FIREWALL_KEY_SQL,
                                         HTTP_KEY_SQL)
+from honeylake.session import shared_dir
 from honeylake.sources.tables import LogTables
 
 HTTP_PAYLOAD = ["received_at", "source_file", "clientSSLProtocol"]
@@ -47,7 +48,15 @@ class Deployment:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return ip_universe(self.t.firewall, self.t.http, self.t.incidents, self.excluded)
+        """Observed addresses, checkpointed to the shared folder.
+
+        The score plan uses the universe three times with different pushed
+        filters, so Spark could not share one computation; the checkpoint
+        scans the logs once and cuts the lineage (it survives executor loss).
+        """
+        shared_dir(self.spark)
+        return ip_universe(self.t.firewall, self.t.http, self.t.incidents,
+                           self.excluded).checkpoint()
 
     @cached_property
     def scores(self) -> DataFrame:
