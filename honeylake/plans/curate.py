@@ -189,4 +189,20 @@ CURATION_SQL = {
         "SELECT src_ip, true FROM incident_records) "
         "SELECT ip AS clientIP, bool_or(inc) AS is_incident FROM seen WHERE ip IS NOT NULL "
         "AND ip NOT IN (SELECT ip FROM excluded) GROUP BY ip"),
+    "flatten_incidents": (
+        "SELECT try_strptime(time, '%Y-%m-%d %H:%M:%S (UTC)') AS timestamp, src_ip, token, "
+        "token_type, channel, memo, is_tor_relay, alert_status, "
+        "json_extract_string(additional_data, '$.geo_info.country') AS country_code, "
+        "json_extract_string(additional_data, '$.geo_info.city') AS city, "
+        "json_extract_string(additional_data, '$.geo_info.region') AS region, "
+        "json_extract_string(additional_data, '$.geo_info.timezone') AS timezone, "
+        "json_extract_string(additional_data, '$.geo_info.hostname') AS hostname, "
+        "json_extract_string(additional_data, '$.geo_info.asn.asn') AS asn, "
+        "json_extract_string(additional_data, '$.geo_info.asn.name') AS asn_name, "
+        "json_extract_string(additional_data, '$.geo_info.asn.type') AS network_type, "
+        "json_extract_string(additional_data, '$.geo_info.asn.domain') AS domain, "
+        "json_extract_string(additional_data, '$.useragent') AS useragent, "
+        "json_extract_string(additional_data, '$.request_headers.Referer') AS referer, "
+        "CAST(json_extract(additional_data, '$.additional_info.aws_key_log_data.eventName') "
+        "AS VARCHAR[]) AS aws_events FROM incident_records"),
 }

@@ -230,7 +230,28 @@ def scrub_http_archive(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL (DuckDB, tables as views) ------------------------------------------
 
+_FETCHED_SQL = ", ".join(schemas.FETCHED_FIELDS)
+_WINDOW_SQL = ("datetime >= TIMESTAMPTZ '2026-11-16 00:00:00+00' "
+               "AND datetime < TIMESTAMPTZ '2026-11-30 12:00:00+00'")
+PREPARE_BACKFILL_SQL = (
+    f"WITH {EXCLUDED_CTE}, w AS (SELECT z.name AS zone, f.*, date_trunc('hour', f.datetime) AS slot, "
+    "row_number() OVER (PARTITION BY z.name, date_trunc('hour', f.datetime) "
+    "ORDER BY f.datetime DESC) AS rn FROM fetched_events f JOIN zones z ON z.zone_id = f.zone_id "
+    f"WHERE {_WINDOW_SQL}) "
+    f"SELECT zone, {_FETCHED_SQL}, strftime(slot, '%Y-%m-%d') AS slot_date, "
+    f"strftime(slot, '%H') AS slot_hour FROM w WHERE rn <= {BACKFILL_CAP} "
+    "AND (clientIP IS NULL OR clientIP NOT IN (SELECT ip FROM excluded))")
+
 MAINTENANCE_SQL = {
+    "prepare_backfill": PREPARE_BACKFILL_SQL,
+    "backfill_report": (
+        f"WITH p AS ({PREPARE_BACKFILL_SQL}), "
+        "g AS (SELECT strftime(s, '%Y-%m-%d') AS slot_date, strftime(s, '%H') AS slot_hour "
+        "FROM unnest(generate_series(TIMESTAMP '2026-11-16 00:00:00', "
+        "TIMESTAMP '2026-11-30 11:00:00', INTERVAL 1 HOUR)) AS t(s)), "
+        "c AS (SELECT slot_date, slot_hour, count(*) AS n FROM p GROUP BY 1, 2) "
+        "SELECT g.slot_date, g.slot_hour, coalesce(c.n, 0) AS events, coalesce(c.n, 0) > 0 "
+        "AS written FROM g LEFT JOIN c USING (slot_date, slot_hour) ORDER BY 1, 2"),
     "scrub_report": (
         f"WITH {EXCLUDED_CTE}, m AS (SELECT source_file, "
         "coalesce(clientIP IN (SELECT ip FROM excluded), false) AS x FROM fw_events) "
