@@ -10,6 +10,7 @@ from honeylake.functions.entropy import entropy_floor_length, entropy_of_texts
 from honeylake.functions.masking import mask_address
 from honeylake.functions.timefmt import render
 from honeylake.operators.aggregates import span_aggregates, span_columns
+from honeylake.operators.threat import with_threat
 from honeylake.plans.curate import Deployment
 from honeylake.plans.threat_reports import (INCIDENT_SPANS_BY_TOKEN_SQL, incident_spans_by_token,
                                             select_token)
@@ -28,15 +29,23 @@ ATTACKER_COLUMNS = ["attacker", "threat_score", "matched_feeds", "useragent", "c
 def members_attackers(spark: SparkSession, root: str) -> DataFrame:
     """Latest incident of every attacking address, address masked to /16.
 
-    A top-1-per-address window: Spark adds a partial group limit before the
-    shuffle, so a hot address is reduced on the map side.
+    The newest incident per address is chosen first, with a top-1 window
+    that Spark limits on the map side, so a hot address is reduced before
+    the shuffle; scores are then joined to one row per address. Score and
+    labels are constant per address, so choosing before the join does not
+    change which incident wins.
     """
     d = Deployment(spark, root)
-    inc = d.curated_incidents().withColumn("attacker", mask_address(F.col("src_ip")))
-    order = [F.desc_nulls_last("timestamp")] + [F.asc_nulls_last(c) for c in ATTACKER_COLUMNS]
+    inc = d.curated_incidents(threat=False)
+    order = [F.desc_nulls_last("timestamp")] + [
+        F.asc_nulls_last(c) for c in ATTACKER_COLUMNS if c not in
+        ("attacker", "threat_score", "matched_feeds")]
     latest = (inc.withColumn("__rn", F.row_number().over(
-        Window.partitionBy("src_ip").orderBy(*order))).where(F.col("__rn") == 1))
-    return latest.select(*ATTACKER_COLUMNS).orderBy(
+        Window.partitionBy("src_ip").orderBy(*order))).where(F.col("__rn") == 1)
+        .drop("threat_score", "matched_feeds"))
+    scored = with_threat(latest, d.scores, "src_ip").withColumn(
+        "attacker", mask_address(F.col("src_ip")))
+    return scored.select(*ATTACKER_COLUMNS).orderBy(
         F.desc_nulls_last("threat_score"), *[F.asc_nulls_last(c) for c in ATTACKER_COLUMNS[1:]])
 
 
