@@ -59,9 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="honeylake-")
-    spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
-    return current
+    return spark.sparkContext.getCheckpointDir() or current
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
