@@ -22,9 +22,16 @@ def dedup_events(df: DataFrame, key: list[str], payload: list[str]) -> DataFrame
     copy with the smallest (received_at, source_file, ...) tuple, so the
     choice is deterministic and matches what a stream keeps: the first copy
     to arrive.
+
+    The struct minimum is a sort-based aggregate (with map-side partial
+    aggregation, so a hot group of copies collapses before the shuffle). A
+    64-bit hash of the key leads the grouping columns: it does not change
+    the groups, but it lets the sorter decide almost every comparison on the
+    first eight bytes instead of comparing long text columns.
     """
     if not payload:
         return distinct_records(df, key)
     picked = F.min(F.struct(*[F.col(c) for c in payload])).alias("__first")
-    return (df.groupBy(*key).agg(picked)
+    return (df.withColumn("__key_hash", F.xxhash64(*key))
+            .groupBy("__key_hash", *key).agg(picked)
             .select(*key, *[F.col("__first")[c].alias(c) for c in payload]))
