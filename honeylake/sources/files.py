@@ -29,16 +29,17 @@ def _text_schema(schema: StructType, keep: tuple = ()) -> StructType:
                        for f in schema.fields])
 
 
+def _typed_column(df: DataFrame, f: StructField):
+    c = F.col(f.name)
+    if f.name in ("datetime", "received_at"):
+        c = F.coalesce(F.try_to_timestamp(c, F.lit(JSON_TIME_FORMAT)), c.try_cast("timestamp"))
+    elif f.dataType != StringType():
+        c = c.try_cast(f.dataType)
+    return c.alias(f.name)
+
+
 def _typed(df: DataFrame, schema: StructType) -> DataFrame:
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.name in ("datetime", "received_at"):
-            c = F.coalesce(F.try_to_timestamp(c, F.lit(JSON_TIME_FORMAT)), c.try_cast("timestamp"))
-        elif f.dataType != StringType():
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*[_typed_column(df, f) for f in schema.fields])
 
 
 def read_json_records(spark: SparkSession, root: str, schema: StructType,
@@ -53,20 +54,35 @@ def read_json_records(spark: SparkSession, root: str, schema: StructType,
 
 
 def read_event_logs(spark: SparkSession, root: str, kind: str, framing: str = "array",
-                    with_file: bool = True) -> DataFrame:
+                    with_file: bool = True, infer: bool = False) -> DataFrame:
     """Raw firewall or HTTP records under ``root`` with their typed schema.
 
     ``source_file`` is the file's path relative to ``root`` when it is not in
     the records; ``received_at`` is taken from the records (NULL if absent).
+    With ``infer=True`` the files' own fields are inferred and merged by name
+    across files (missing fields NULL), and fields outside the schema are
+    kept after the known columns, as text.
     """
     ensure_utc(spark)
     schema = schemas.FIREWALL_SCHEMA if kind == "firewall" else schemas.HTTP_SCHEMA
-    raw = read_json_records(spark, root, _text_schema(schema), framing)
+    extra = []
+    if infer:
+        found = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+                 .option("multiLine", framing == "array").option("primitivesAsString", "true")
+                 .json(root).schema)
+        known = {f.name for f in schema.fields}
+        extra = [f.name for f in found.fields if f.name not in known
+                 and f.name != "_corrupt_record"]
+        text = StructType(_text_schema(schema).fields
+                          + [StructField(n, StringType()) for n in extra])
+    else:
+        text = _text_schema(schema)
+    raw = read_json_records(spark, root, text, framing)
     if with_file:
         base = root.rstrip("/").split("://")[-1] + "/"
         rel = F.substring_index(F.col("_metadata.file_path"), base, -1)
         raw = raw.withColumn("source_file", F.coalesce(F.col("source_file"), rel))
-    return _typed(raw, schema)
+    return raw.select(*[_typed_column(raw, f) for f in schema.fields], *extra)
 
 
 def read_incidents(spark: SparkSession, root: str, framing: str = "array") -> DataFrame:

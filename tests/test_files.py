@@ -92,3 +92,15 @@ def test_raw_inputs_curate_like_tables(spark, sf0001, scratch):
     from_tables = Deployment(spark, sf0001)
     assert spark_rows(from_files.curated_http()) == spark_rows(from_tables.curated_http())
     assert spark_rows(from_files.scores) == spark_rows(from_tables.scores)
+
+
+def test_inferred_read_keeps_unknown_fields(spark, scratch):
+    # Made-up records for the test: the second file carries a field the first lacks.
+    _write_logs([{"zone": "a.example", "clientIP": "10.0.0.1", "source_file": "a.json",
+                  "datetime": "2026-11-01T00:00:01Z"}], f"{scratch}/logs", "array")
+    _write_logs([{"zone": "a.example", "clientIP": "10.0.0.2", "source_file": "b.json",
+                  "datetime": "2026-11-01T00:00:02Z", "newField": 7}], f"{scratch}/logs", "array")
+    df = read_event_logs(spark, f"{scratch}/logs", "http", infer=True)
+    assert df.columns == schemas.HTTP_COLUMNS + ["newField"]
+    got = sorted((r.clientIP, r.newField) for r in df.collect())
+    assert got == [("10.0.0.1", None), ("10.0.0.2", "7")]
