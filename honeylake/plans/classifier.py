@@ -82,7 +82,7 @@ def flagged_ip_classifier(spark: SparkSession, root: str) -> DataFrame:
         "clientIP", "threat_score", "label", "split",
         F.element_at(vector_to_array("probability"), 2).alias("probability"))
     scored = scored.withColumn("predicted", F.col("probability") >= THRESHOLD)
-    # One number comes back to the driver and is attached as a literal.
+    # One number comes back to the Spark driver and is attached as a literal.
     accuracy = (scored.where(F.col("split") == "holdout")
                 .agg(F.avg(((F.col("label") == 1.0) == F.col("predicted")).cast("double")))
                 .first()[0])

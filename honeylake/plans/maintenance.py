@@ -22,7 +22,7 @@ from honeylake.sources.fs import job_done
 from honeylake.sources.tables import LogTables
 from honeylake.session import new_work_path
 
-# Backfill defaults: the reference instant, the look-back and the per-zone,
+# Backfill defaults: the instant the backfill runs as of, the look-back and the per-zone,
 # per-hour event cap of the fetch.
 BACKFILL_NOW = datetime(2026, 11, 30, 12, 30, 0, tzinfo=timezone.utc)
 BACKFILL_DAYS = 14

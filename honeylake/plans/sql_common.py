@@ -1,7 +1,7 @@
 """Shared pieces of the DuckDB reference SQL used to test the queries.
 
 The tables are registered as views under their own names. These statements
-restate each contract in plain SQL, independent of the Spark plans.
+restate what each query returns in plain SQL, independent of the Spark plans.
 """
 
 from __future__ import annotations
