@@ -13,6 +13,7 @@ from honeylake.functions.masking import mask_address
 from honeylake.functions.timefmt import activity_duration, parse_incident_time
 from honeylake.functions.useragent import ua_columns
 
+# Made-up user agents for the test, with their expected labels.
 AGENTS = [
     (None, "Unknown", "Unknown", "Unknown"),
     ("  ", "Unknown", "Unknown", "Unknown"),
@@ -71,6 +72,7 @@ def test_incident_time_accepts_only_the_alert_form(spark):
     assert got[1:] == [None, None, None, None]
 
 
+# Made-up addresses for the test, valid and invalid.
 ADDRESSES = ["10.2.64.0", "10.2.127.255", "999.1.1.1", "::ffff:10.50.156.122", "2001:db8:1::9",
              "::", "1::", "2001:DB8::1", "1:2:3:4:5:6:7:8", "1::2::3", ":1:2:3:4:5:6:7", "1.2.3",
              "::1.2.3.4", "::ffff:1.2.3.400", "10.1.1.1 ", "12345::1", "0.0.0.0",
@@ -91,6 +93,7 @@ def test_address_bits_agree_with_ipaddress(spark):
         assert row.b == _python_bits(row.ip), row.ip
 
 
+# Made-up addresses and networks for the test.
 CONTAINMENT = [
     ("10.2.64.0", "10.2.64.0/18", True),
     ("10.2.127.255", "10.2.64.0/18", True),
