@@ -107,6 +107,18 @@ def zone_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                                        for c in counts]).orderBy("zone", "day")
 
 
+def tor_share_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC hour: curated HTTP requests, those from Tor exits and
+    their share, to spot Tor-driven bursts."""
+    d = Deployment(spark, root)
+    rows = d.http_rows(payload=False).where(F.col("datetime").isNotNull())
+    out = rows.groupBy("zone", F.date_trunc("hour", "datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("clientCountryName") == TOR_COUNTRY_CODE).alias("tor_requests"))
+    return (out.withColumn("tor_share", F.col("tor_requests") / F.col("requests"))
+            .orderBy("zone", "hour"))
+
+
 def _per_label_rows(aggregated: DataFrame, fields: list[str]) -> DataFrame:
     """Turn one row of per-label aggregates ``<field>_<i>`` into one row per label."""
     rows = F.array(*[F.struct(F.lit(label).alias("feed"),

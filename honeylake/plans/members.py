@@ -64,28 +64,44 @@ def path_flags(http_rows: DataFrame, paths: dict[str, str]) -> DataFrame:
         *[F.max(F.col("clientRequestPath") == p).alias(name) for name, p in paths.items()])
 
 
-def members_attack_chain(spark: SparkSession, root: str, token: str | None = None,
-                         bait_path: str = BAIT_PATH) -> DataFrame:
-    """Attack chain of one honeytoken per masked attacker.
+def attack_chains(incidents: DataFrame, http_kept: DataFrame, keys: list[str],
+                  bait_path: str = BAIT_PATH) -> DataFrame:
+    """Attack chain per ``keys`` group (masked attacker, optionally token).
 
     Requests are reduced to one flag row per address before the join, so an
     incident is never repeated once per request.
     """
-    d = Deployment(spark, root)
-    inc = select_token(d.curated_incidents(threat=False, country=False), token)
-    flags = path_flags(d.http_kept(), {"robots": ROBOTS_PATH, "bait": bait_path})
-    joined = inc.join(flags, inc["src_ip"] == flags["clientIP"], "left")
+    flags = path_flags(http_kept, {"robots": ROBOTS_PATH, "bait": bait_path})
+    joined = (incidents.join(flags, incidents["src_ip"] == flags["clientIP"], "left")
+              .withColumn("attacker", mask_address(F.col("src_ip"))))
     step = F.struct(F.col("timestamp").isNull().alias("k"), F.col("timestamp").alias("t"),
                     F.col("aws_events").alias("e"))
-    grouped = joined.groupBy(mask_address(F.col("src_ip")).alias("attacker")).agg(
+    grouped = joined.groupBy(*keys).agg(
         F.max("robots").alias("robots"), F.max("bait").alias("bait"),
         *span_aggregates(F.col("timestamp")),
         F.array_sort(F.collect_list(step)).alias("steps"))
     mark = lambda c: F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(CHECK)).otherwise(F.lit(CROSS))
     return grouped.select(
-        "attacker", mark("robots").alias("via_robots_txt"), mark("bait").alias("via_direct_path"),
-        *span_columns(), F.transform("steps", lambda s: s["e"]).alias("attack_sequence"),
-    ).orderBy(F.asc_nulls_last("first_seen"), F.asc("attacker"))
+        *keys, mark("robots").alias("via_robots_txt"), mark("bait").alias("via_direct_path"),
+        *span_columns(), F.transform("steps", lambda s: s["e"]).alias("attack_sequence"))
+
+
+def members_attack_chain(spark: SparkSession, root: str, token: str | None = None,
+                         bait_path: str = BAIT_PATH) -> DataFrame:
+    """Attack chain of one honeytoken (default: the most attacked) per masked attacker."""
+    d = Deployment(spark, root)
+    inc = select_token(d.curated_incidents(threat=False, country=False), token)
+    return attack_chains(inc, d.http_kept(), ["attacker"], bait_path).orderBy(
+        F.asc_nulls_last("first_seen"), F.asc("attacker"))
+
+
+def members_attack_chains(spark: SparkSession, root: str,
+                          bait_path: str = BAIT_PATH) -> DataFrame:
+    """Attack chain per honeytoken and masked attacker, for every token at once."""
+    d = Deployment(spark, root)
+    inc = d.curated_incidents(threat=False, country=False)
+    return attack_chains(inc, d.http_kept(), ["token", "attacker"], bait_path).orderBy(
+        "token", F.asc_nulls_last("first_seen"), F.asc("attacker"))
 
 
 def path_entropy_of(paths: DataFrame, column: str = "clientRequestPath") -> DataFrame:

@@ -294,7 +294,15 @@ def _unique_ips_sql(table: str, unit: str) -> str:
 
 
 TRAFFIC_REPORT_SQL = {name: _count_report_sql(spec) for name, spec in COUNT_REPORTS.items()}
+TOR_SHARE_SQL = (
+    f"WITH {EXCLUDED_CTE}, {curated_cte('h', 'http_events', HTTP_KEY_SQL)} "
+    "SELECT zone, date_trunc('hour', datetime) AS hour, count(*) AS requests, "
+    f"count(*) FILTER (WHERE clientCountryName = '{TOR_COUNTRY_CODE}') AS tor_requests, "
+    f"count(*) FILTER (WHERE clientCountryName = '{TOR_COUNTRY_CODE}') / count(*) AS tor_share "
+    "FROM h WHERE datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2")
+
 TRAFFIC_REPORT_SQL.update({
+    "tor_share_by_zone_hour": TOR_SHARE_SQL,
     "http_unique_ips_per_day": _unique_ips_sql("http_events", "day"),
     "http_unique_ips_per_hour": _unique_ips_sql("http_events", "hour"),
     "waf_unique_ips_per_day": _unique_ips_sql("fw_events", "day"),

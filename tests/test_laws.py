@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from honeylake import schemas
 from honeylake.plans import approx, curate, investigation, members, traffic
-from tests.compare import duck
+from tests.compare import duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -169,3 +169,14 @@ def test_approximate_counts_within_bounds(spark, sf001):
     for p, c in counts.items():
         if c > c10 + 0.002 * n_rows:
             assert p in top
+
+
+def test_all_token_chains_contain_the_default_token_chain(spark, sf001):
+    one = set(rows_of(tuple(r) for r in members.members_attack_chain(spark, sf001).collect()))
+    all_rows = members.members_attack_chains(spark, sf001).collect()
+    tokens = {r.token for r in all_rows}
+    by_token = {}
+    for r in all_rows:
+        by_token.setdefault(r.token, set()).update(rows_of([tuple(r)[1:]]))
+    assert any(rows == one for rows in by_token.values())
+    assert len(tokens) == curate.curate_incidents(spark, sf001).select("token").distinct().count()

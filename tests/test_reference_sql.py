@@ -19,6 +19,7 @@ QUERIES = {
     "flatten_incidents": curate.flatten_incident_records,
     "prepare_backfill": maintenance.prepare_backfill,
     "backfill_report": maintenance.backfill_report,
+    "tor_share_by_zone_hour": investigation.tor_share_by_zone_hour,
 }
 QUERIES.update({name: (lambda n: (lambda s, r: traffic.run_count_report(s, r, n)))(name)
                 for name in traffic.COUNT_REPORTS})
