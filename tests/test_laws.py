@@ -180,3 +180,28 @@ def test_all_token_chains_contain_the_default_token_chain(spark, sf001):
         by_token.setdefault(r.token, set()).update(rows_of([tuple(r)[1:]]))
     assert any(rows == one for rows in by_token.values())
     assert len(tokens) == curate.curate_incidents(spark, sf001).select("token").distinct().count()
+
+
+def test_match_cidr_feeds_against_python(spark, sf001, con):
+    addrs = {ip for (ip,) in con.execute(
+        "SELECT clientIP FROM fw_events UNION SELECT clientIP FROM http_events "
+        "UNION SELECT src_ip FROM incident_records").fetchall() if ip is not None}
+    nets = []
+    for (entry,) in con.execute(
+            f"SELECT DISTINCT trim(entry, ' ') FROM feed_lines WHERE feed = '{schemas.NETWORK_FEED}'"
+    ).fetchall():
+        if entry == "":
+            continue
+        try:
+            nets.append((entry, ipaddress.ip_network(entry, strict=False)))
+        except ValueError:
+            pass
+    want = set()
+    for ip in addrs:
+        try:
+            a = ipaddress.IPv6Address(ip) if ":" in ip else ipaddress.IPv4Address(ip)
+        except ValueError:
+            continue
+        want |= {(ip, text) for text, n in nets if a.version == n.version and a in n}
+    got = {(r.clientIP, r.network) for r in investigation.cidr_feed_matches(spark, sf001).collect()}
+    assert got == want
