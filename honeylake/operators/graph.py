@@ -1,4 +1,4 @@
-"""Connected components of a bipartite node-item graph, with DataFrames."""
+"""Connected components with DataFrames."""
 
 from __future__ import annotations
 
@@ -7,29 +7,52 @@ from pyspark.sql import functions as F
 
 from honeylake.session import shared_dir
 
-MAX_ROUNDS = 100
 
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b); a component is its smallest node.
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component): component is the smallest node text of its component.
+    Each round lets every node choose, among itself and its neighbours, the one with
+    the smallest random value of that round. Nodes with the same choice merge, and
+    links inside a merged node disappear. The number of nodes shrinks by a constant
+    factor on average, whatever the shape, so the rounds grow with the logarithm of
+    the longest chain and the work with the number of links. Links to null or to the
+    node itself are ignored.
+    """
+    shared_dir(links.sparkSession)
+    links = (links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .where("a is not null and b is not null and a != b").distinct().checkpoint())
+    chosen = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    chosen = chosen.withColumn("now", F.col("node"))
+    step = 0
+    while not links.isEmpty():
+        step += 1
+        near = links.union(links.select("b", "a"))
+
+        def drawn(node: str):
+            return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("node"))
+
+        merge = (near.groupBy("a").agg(F.min(drawn("b")).alias("other"))
+                 .select("a", F.least(drawn("a"), "other")["node"].alias("into")).checkpoint())
+        links = (links.join(merge, "a").select(F.col("into").alias("left"), F.col("b").alias("a"))
+                 .join(merge, "a")
+                 .select(F.least("left", "into").alias("a"), F.greatest("left", "into").alias("b"))
+                 .where("a != b").distinct().checkpoint())
+        chosen = (chosen.join(merge.withColumnRenamed("a", "now"), "now", "left")
+                  .select("node", F.coalesce("into", "now").alias("now")).checkpoint())
+    smallest = chosen.groupBy("now").agg(F.min("node").alias("component"))
+    return chosen.join(smallest, "now").select("node", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of (node, item) pairs; nodes that share an item are linked.
 
-    ``edges`` holds (node, item) pairs; two nodes are linked when they share
-    an item. Minimum labels are propagated node -> item -> node until no
-    label changes. Every round is two grouped minimums (partial aggregation
-    keeps a hot item cheap) and its result is checkpointed to the shared
-    folder, so lineage stays short and a lost executor costs one round.
+    Each node is linked to the smallest node of each of its items, so an item with
+    many nodes costs one link per node. A node whose items are all its own is its
+    own component.
     """
     shared_dir(edges.sparkSession)
     edges = edges.select("node", "item").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        item_min = (edges.join(labels, "node").groupBy("item")
-                    .agg(F.min("component").alias("item_component")))
-        new = (edges.join(item_min, "item").groupBy("node")
-               .agg(F.min("item_component").alias("component"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("component", "old"), "node")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    first = edges.groupBy("item").agg(F.min("node").alias("b"))
+    linked = link_components(edges.join(first, "item").select(F.col("node").alias("a"), "b"))
+    return (edges.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
