@@ -3,12 +3,13 @@
 A document is the set of its distinct five-word shingles (ASCII capitals lowered;
 a shorter text is one shingle as a whole). Two documents are linked when the
 Jaccard similarity of their sets is at least 0.75, and groups are what links
-connect. No candidate is guessed: every pair at or above the threshold is found.
+connect.
 
 1. Documents with equal sets collapse into one signature.
-2. Similar sets must share one of their rarest quarter of shingles, so signatures
-   with such a shingle in common are put into one neighbourhood. Which shingles
-   count as common is estimated on a sample; that order changes the speed only.
+2. Signatures that may be similar are put into one neighbourhood. Every set has 64
+   meeting points, each made of its least elements under four random functions. Sets
+   at the threshold fail to share a point with a probability of 3 in 10^11, and sets
+   that share one are joined only if 128-bit sketches do not rule a likeness out.
 3. A neighbourhood is compared in tiles of bounded size. A large one is cut into
    bands by set size, where only equal and next bands can match, and bands into
    cells. In a tile, every set has a bitmap of its hashed shingles. The bits that
@@ -38,10 +39,16 @@ WORDS = 5
 SHARE = (3, 4)
 # Shingles of the documents compared in one tile.
 TILE_SHINGLES = 3_000_000
-# One document in this many tells which shingles are common; so many of them are remembered.
-SAMPLE = 16
-COMMON = 200_000
-
+# Meeting points of a set, four random functions each.
+POINTS = 64
+# Bits of 128 that sketches must share. Sets at the threshold share 112 on average, with a
+# standard deviation of 4; unrelated sets share 64. Sets that share 121 hardly differ.
+LIKE_BITS = 80
+SAME_BITS = 121
+
+_draws = np.random.default_rng(11)
+_SCALE = _draws.integers(0, 2 ** 31, 4 * POINTS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFT = _draws.integers(0, 2 ** 32, 4 * POINTS, dtype=np.uint32)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -93,66 +100,103 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, signature long")
 
 
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of a sample, sorted, with their counts."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, sets, _ in _each_piece(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(sets.view(np.int64))], ["shingle"])
+def _minima(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The least value of every random function over each (non-empty) set."""
+    values = (sets >> np.uint64(32)).astype(np.uint32)
+    out = np.empty((len(first) - 1, len(_SCALE)), np.uint32)
+    for k, (scale, shift) in enumerate(zip(_SCALE, _SHIFT)):
+        out[:, k] = np.minimum.reduceat(values * scale + shift, first[:-1])
+    return out
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    found = (sample.mapInArrow(emit, "shingle long").groupBy("shingle").count().where("count > 2")
-             .orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow())
-    shingles = found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found["count"].to_numpy()[order]
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many of its 128 bits a sketch agrees with another."""
+    return 128 - np.bitwise_count(a ^ b).sum(-1, dtype=np.int64)
 
-def _neighbour_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between signatures that share one of their rarest shingles, as chains."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
-
-    def rare(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rarest shingles of every set, and the set that each belongs to."""
-        known, counts = common.value
-        uses = np.zeros(len(sets), np.int64)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, sets), len(known) - 1)
-            uses = np.where(known[at] == sets, counts[at], 0)
-        size = np.diff(first)
-        wanted = np.where(size > 0, size - -(-size * SHARE[0] // SHARE[1]) + 1, 0)
-        used = np.concatenate([[0], np.cumsum(uses > 0)])
-        picked = []
-        for a, n, commons in zip(first[:-1], wanted, used[first[1:]] - used[first[:-1]]):
-            if commons:
-                b = a + size[len(picked)]
-                picked.append(a + np.argsort(uses[a:b], kind="stable")[:n])
-            else:
-                picked.append(np.arange(a, a + n))
-        return sets[np.concatenate(picked)] if picked else sets[:0], np.repeat(np.arange(len(size)), wanted)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, sets, first in _each_piece(batch["text"]):
-                signature = _signatures(sets, first)
-                shingle, owner = rare(sets, first)
-                order = np.argsort(shingle, kind="stable")
-                shingle, own = shingle[order].view(np.int64), signature[owner[order]]
-                lead = np.ones(len(shingle), bool)
-                lead[1:] = shingle[1:] != shingle[:-1]
-                leader = own[lead][np.cumsum(lead) - 1]
-                # Within a piece, a shared shingle links its sets here; only one of them goes on.
-                near = np.unique(np.stack([own, leader], 1)[own != leader], axis=0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([shingle[lead], near[:, 0]])),
-                     pa.array(np.concatenate([own[lead], near[:, 0]])),
-                     pa.concat_arrays([pa.nulls(int(lead.sum()), pa.int64()), pa.array(near[:, 1])])],
-                    ["shingle", "a", "b"])
 
-    shared = docs.select("text").mapInArrow(emit, "shingle long, a long, b long")
-    before = F.lag("a").over(Window.partitionBy("shingle").orderBy("a"))
-    return (shared.select("a", F.coalesce("b", before).alias("b"))
-            .where("b is not null and a != b"))
+def _meeting_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (point, a, sketch) for every set, and links (a, b) to nearly equal sets close by."""
+    for batch in batches:
+        for _, _, sets, first in _each_piece(batch["text"]):
+            filled = np.flatnonzero(np.diff(first))
+            if not len(filled):
+                continue
+            signature = _signatures(sets, first)[filled]
+            least = _minima(sets, np.append(first[filled], len(sets)))
+            bits = (least[:, ::2] * np.uint32(0x9E3779B1)) >> np.uint32(31)
+            sketch = np.packbits(bits.astype(bool), axis=1).view(np.uint64)
+            pairs = np.ascontiguousarray(least).view(np.uint64)
+            points = mixed(mixed(pairs[:, ::2]) + pairs[:, 1::2]) + np.arange(POINTS, dtype=np.uint64)
+            own = np.repeat(np.arange(len(filled)), POINTS)
+            points = points.ravel()
+            order = np.argsort(points, kind="stable")
+            points, own = points[order], own[order]
+            lead = np.ones(len(points), bool)
+            lead[1:] = points[1:] != points[:-1]
+            leader = own[lead][np.cumsum(lead) - 1]
+            # A leader stands for sets that hardly differ from it, so a large group is not sent on.
+            led = ~lead & (_alike(sketch[own], sketch[leader]) >= SAME_BITS)
+            near = np.unique(np.stack([own[led], leader[led]], 1), axis=0)
+            own, points = own[~led], points[~led]
+            links = signature[near]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([points.view(np.int64), links[:, 0]])),
+                pa.array(np.concatenate([signature[own], links[:, 0]])),
+                pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(links[:, 1])]),
+                *[pa.array(np.concatenate([sketch[own, i].view(np.int64), np.zeros(len(near), np.int64)]))
+                  for i in (0, 1)]], ["point", "a", "b", "sketch1", "sketch2"])
+
+
+def _whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``key`` so that no key is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between sets that share a point and have like sketches; rows arrive sorted by point."""
+    for table in _whole_keys(batches, "point"):
+        given = table.filter(table["b"].is_valid())
+        table = table.filter(table["b"].is_null())
+        point, a = (table[c].to_numpy() for c in ("point", "a"))
+        sketch = np.stack([table[c].to_numpy() for c in ("sketch1", "sketch2")], 1).view(np.uint64)
+        begin = np.flatnonzero(np.diff(point, prepend=point[0] - 1)) if len(point) else np.zeros(0, int)
+        leader = np.repeat(begin, np.diff(np.append(begin, len(point))))
+        like = _alike(sketch, sketch[leader]) >= LIKE_BITS
+        found = [np.stack([given["a"].to_numpy(), given["b"].to_numpy()], 1), np.stack([a[like], a[leader[like]]], 1)]
+        for start in np.unique(leader[~like]):
+            end = int(np.searchsorted(leader, start, "right"))
+            rest, reached = np.arange(start, end), []
+            while len(rest):
+                if not reached:
+                    reached, rest = [rest[0]], rest[1:]
+                x = reached.pop()
+                near = _alike(sketch[rest], sketch[x]) >= LIKE_BITS
+                found.append(np.stack([np.full(int(near.sum()), a[x]), a[rest[near]]], 1))
+                reached += rest[near].tolist()
+                rest = rest[~near]
+        links = np.concatenate(found)
+        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+
+def _neighbour_links(docs: DataFrame) -> DataFrame:
+    """Links (a, b) between signatures that may be similar."""
+    points = docs.select("text").mapInArrow(
+        _meeting_points, "point long, a long, b long, sketch1 long, sketch2 long")
+    return points.repartition("point").sortWithinPartitions("point").mapInArrow(_meet, "a long, b long")
 
 
 def _with_tiles(members: DataFrame) -> DataFrame:
@@ -221,37 +265,21 @@ def similar_links(sets: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each tile; rows arrive sorted by tile."""
-    held: list[pa.RecordBatch] = []
-
-    def links(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
+    for table in _whole_keys(batches, "tile"):
         found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
         tile, signature = (table[c].to_numpy() for c in ("tile", "signature"))
-        border = np.flatnonzero(np.diff(tile, prepend=tile[0] - 1, append=tile[-1] + 1))
+        border = np.append(np.flatnonzero(np.diff(tile, prepend=tile[0] - 1)), len(tile))
         data, offsets = text_buffer(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks))
         sets, first = shingle_sets(data, offsets)
         for a, b in zip(border[:-1], border[1:]):
             rows = a + np.unique(signature[a:b], return_index=True)[1]
             if len(rows) > 1:
                 part = np.concatenate([sets[first[r]:first[r + 1]] for r in rows])
-                size = np.concatenate([[0], np.cumsum(first[rows + 1] - first[rows])])
-                pairs = similar_links(part, size)
+                pairs = similar_links(part, np.concatenate([[0], np.cumsum(first[rows + 1] - first[rows])]))
                 if pairs:
                     found.append(signature[rows[np.array(pairs)]])
-        out = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        tile = batch["tile"].to_numpy()
-        last = int(np.searchsorted(tile, tile[-1]))
-        if last or (held and held[-1]["tile"][-1].as_py() != tile[0]):
-            yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield links(pa.Table.from_batches(held))
+        links = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
