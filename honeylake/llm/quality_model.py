@@ -187,6 +187,11 @@ def quality_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
 
 
+def keep_good(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """The documents that score at least ``GOOD_FROM``, with all their columns."""
+    return score_quality(docs, learn_quality(training)).where(F.col("score") >= GOOD_FROM).select("document.*")
+
+
 def document_quality_scores(spark, tables: str) -> DataFrame:
     """Quality score of every document, learned from the labels not held out."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
