@@ -11,36 +11,31 @@ from honeylake.session import shared_dir
 def link_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is its smallest node.
 
-    Each round lets every node choose, among itself and its neighbours, the one with
-    the smallest random value of that round. Nodes with the same choice merge, and
-    links inside a merged node disappear. The number of nodes shrinks by a constant
-    factor on average, whatever the shape, so the rounds grow with the logarithm of
-    the longest chain and the work with the number of links. Links to null or to the
-    node itself are ignored.
+    Links point from a node to a smaller one. Two steps alternate until nothing
+    changes: what points to a node is moved to that node's smallest neighbour, and
+    what a node points to is linked to the smallest of it. Each step keeps the
+    components and shortens the paths, so that the rounds grow with the logarithm of
+    the longest chain. In the end every node points to its component. The steps are
+    grouped minimums and joins, which Spark can split for a node with many links.
+    Links to null or to the node itself are ignored.
     """
     shared_dir(links.sparkSession)
-    links = (links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a is not null and b is not null and a != b").distinct().checkpoint())
-    chosen = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    chosen = chosen.withColumn("now", F.col("node"))
-    step = 0
-    while not links.isEmpty():
-        step += 1
-        near = links.union(links.select("b", "a"))
-
-        def drawn(node: str):
-            return F.struct(F.xxhash64(F.lit(step), node).alias("draw"), F.col(node).alias("node"))
-
-        merge = (near.groupBy("a").agg(F.min(drawn("b")).alias("other"))
-                 .select("a", F.least(drawn("a"), "other")["node"].alias("into")).checkpoint())
-        links = (links.join(merge, "a").select(F.col("into").alias("left"), F.col("b").alias("a"))
-                 .join(merge, "a")
-                 .select(F.least("left", "into").alias("a"), F.greatest("left", "into").alias("b"))
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2 ** 31)).first()
+        if state == before or state[0] == 0:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        before = state
+        near = links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("least"))
+        near = near.select(F.col("a").alias("b"), F.least("a", "least").alias("least"))
+        moved = links.join(near, "b").select("a", F.col("least").alias("b")).distinct()
+        least = moved.groupBy("a").agg(F.min("b").alias("least"))
+        both = F.explode(F.array("a", "b")).alias("a")
+        links = (moved.join(least, "a").select(both, F.col("least").alias("b"))
                  .where("a != b").distinct().checkpoint())
-        chosen = (chosen.join(merge.withColumnRenamed("a", "now"), "now", "left")
-                  .select("node", F.coalesce("into", "now").alias("now")).checkpoint())
-    smallest = chosen.groupBy("now").agg(F.min("node").alias("component"))
-    return chosen.join(smallest, "now").select("node", "component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
