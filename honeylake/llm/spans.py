@@ -58,13 +58,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(2)
+def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_FACTOR), -1, 2 ** 64))
     return (np.cumprod(np.full(size, _FACTOR, np.uint64)),
             np.cumprod(np.full(size, inverse, np.uint64)))
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The factor's powers from 1 to at least ``size``, and those of its inverse."""
+    return _power_table(max(2 * PIECE_BYTES, 1 << size.bit_length()))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (one-to-one)."""
     h = h ^ (h >> np.uint64(31))
@@ -76,15 +81,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 # Distinct random values for the bytes, so that sums of them rarely agree by chance.
-_BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes anywhere."""
-    size = max(PIECE_BYTES * 2, 1 << int(len(data) + 1).bit_length())
-    up, down = _powers(size)
+    up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
+    np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
