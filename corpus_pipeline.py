@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from honeylake.llm import mixing, near_duplicates, quality_model, quality_rules
+from honeylake.llm import mixing, near_duplicates, quality_model, quality_rules, sentencepiece
 from honeylake.session import new_work_path
 
 
@@ -33,11 +33,16 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return mixing.mixed_documents(docs)
 
 
+def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return sentencepiece.encode_stage(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules_stage),
     ("quality classifier", quality_classifier_stage),
     ("n-gram Jaccard join", near_duplicate_stage),
     ("mixing sources", mixing_stage),
+    ("SentencePiece encoding", encoding_stage),
 ]
 
 

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding for byte-pair models, on whole batches.
 
 Ids equal those of the SentencePiece library. A text is cut wherever no piece of
-the model spans two neighbouring bytes, and each distinct word is encoded once per
-batch. Words of equal length advance together through a Viterbi table: for every
+the model spans two neighbouring bytes, and each distinct word is encoded once
+and remembered. Words of equal length advance together through a Viterbi table: for every
 end position, the hashes of the substrings that end there are looked up among the
 sorted keys of the pieces, and the best candidate is kept with a pointer back.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,38 @@ from honeylake.llm.spans import BYTE_VALUES, mixed, pieces, powers, span_hashes,
 
 MODEL_FILE = "piece_bpe_32k.model"
 _FILTER_BITS = 20
+_PAIR_BITS = 21
 _NEVER = np.int64(1) << 60
 
 
+# Encoded words that a worker remembers at most, about 80 MB; then it starts anew.
+REMEMBERED_WORDS = 2_000_000
+
+
+@dataclass
+class WordTable:
+    """Words encoded before: sorted hashes, and where the ids of each word stand."""
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    place: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    count: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+
+    def lacking(self, keys: np.ndarray) -> np.ndarray:
+        if len(self.keys) + len(keys) > REMEMBERED_WORDS:
+            self.__init__()
+        if not len(self.keys):
+            return np.arange(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.flatnonzero(self.keys[at] != keys)
+
+    def add(self, keys: np.ndarray, place: np.ndarray, count: np.ndarray, ids: np.ndarray) -> None:
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.place = np.insert(self.place, at, place + len(self.ids))
+        self.count = np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+
 @dataclass
 class PieceModel:
     texts: list[bytes]          # bytes of each id as decoded; a space for its mark
@@ -50,6 +79,8 @@ class PieceModel:
     lengths: list[int]          # lengths that occur, longest first
     inside: np.ndarray          # byte pairs that occur within a piece
     bytes_: np.ndarray          # id of each byte piece
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    words: WordTable = field(default_factory=lambda: WordTable())
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of hashed byte strings, -1 where there is no such piece."""
@@ -143,6 +174,20 @@ def load_pieces(path: str | None = None) -> PieceModel:
 
 
 def _stays_apart(m: PieceModel, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``_judge_border`` with a memory of the pairs judged last."""
+    if not len(m.pairs):
+        m.pairs = np.zeros(1 << _PAIR_BITS, np.int64)
+    pair = (a << 32) + (b << 1)
+    slot = ((pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+    held = m.pairs[slot]
+    new = np.flatnonzero(held >> 1 != pair >> 1)
+    if len(new):
+        held[new] = pair[new] + _judge_border(m, a[new], b[new])
+        m.pairs[slot[new]] = held[new]
+    return (held & 1).astype(bool)
+
+
+def _judge_border(m: PieceModel, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the model keeps piece b beside piece a, without a merge across the border."""
     up = np.concatenate([np.ones(1, np.uint64), powers(1)[0][:int(m.size.max())]])
     apart = np.ones(len(a), bool)
@@ -224,43 +269,70 @@ def _encode_piece(m: PieceModel, texts: pa.Array) -> pa.Array:
     begin[offsets[:-1][filled]] = True
     starts = np.flatnonzero(begin)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
-    _, sample, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    starts_, ends_ = starts[sample], ends[sample]
-    double = np.concatenate([[0], np.cumsum((data[1:] == 32) & (data[:-1] == 32)), [0]])
-    slow = double[np.maximum(ends_ - 1, 0)] > double[starts_] if len(starts_) else np.zeros(0, bool)
-    size = np.where(slow, 0, ends_ - starts_)
-    counts, found, order = np.zeros(len(sample), np.int64), [], []
+    keys, sample, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    new = m.words.lacking(keys)
+    m.words.add(keys[new], *_encode_words(m, data, starts[sample[new]], ends[sample[new]]))
+    at = np.searchsorted(m.words.keys, keys)[word]
+    length = m.words.count[at]
+    stop = np.concatenate([[0], np.cumsum(length)])
+    ids = m.words.ids[np.repeat(m.words.place[at] - stop[:-1], length) + np.arange(stop[-1])]
+    return pa.ListArray.from_arrays(pa.array(stop[np.searchsorted(starts, offsets)].astype(np.int32)), pa.array(ids))
+
+
+def _encode_words(m: PieceModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ids of each word begin, how many they are, and all ids."""
+    double = np.concatenate([[0], np.cumsum((data[1:] == 32) & (data[:-1] == 32))])
+    slow = double[ends - 1] > double[starts] if len(starts) else np.zeros(0, bool)
+    size = np.where(slow, 0, ends - starts)
+    counts, found, order = np.zeros(len(starts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for n in np.unique(size[~slow]):
         rows = np.flatnonzero(size == n)
-        ids, number = _viterbi(m, data[starts_[rows][:, None] + np.arange(n)])
-        found.append(ids)
-        order.append(rows)
-        counts[rows] = number
-    known = {t: i for i, t in zip(m.ids, (m.texts[i] for i in m.ids))} if slow.any() else {}
+        # Few long words at a time keep the tables small.
+        for part in np.array_split(rows, len(rows) * int(n) // 1_000_000 + 1):
+            ids, counts[part] = _viterbi(m, data[starts[part][:, None] + np.arange(n)])
+            found.append(ids)
+            order.append(part)
+    known = {m.texts[i]: i for i in m.ids} if slow.any() else {}
     for row in np.flatnonzero(slow):
-        parts = merge_steps(data[starts_[row]:ends_[row]].tobytes(), known, m.rank)
+        parts = merge_steps(data[starts[row]:ends[row]].tobytes(), known, m.rank)
         ids = [i for p, _ in parts for i in ([known[p]] if p in known else m.bytes_[list(p)])]
         found.append(np.array(ids))
         order.append(np.array([row]))
         counts[row] = len(ids)
-    flat = np.concatenate(found) if found else np.zeros(0, np.int64)
-    order = np.concatenate(order) if order else np.zeros(0, np.int64)
-    place = np.zeros(len(sample), np.int64)
-    place[order] = np.cumsum(counts[order]) - counts[order]
-    length = counts[word]
-    stop = np.concatenate([[0], np.cumsum(length)])
-    ids = flat[np.repeat(place[word] - stop[:-1], length) + np.arange(stop[-1])]
-    return pa.ListArray.from_arrays(pa.array(stop[np.searchsorted(starts, offsets)].astype(np.int32)),
-                                    pa.array(ids.astype(np.int32)))
+    rows = np.concatenate(order)
+    place = np.zeros(len(starts), np.int64)
+    place[rows] = np.cumsum(counts[rows]) - counts[rows]
+    return place, counts, np.concatenate(found)
 
 
 def decode_ids(m: PieceModel, ids: pa.Array) -> pa.Array:
     """The text of each list of ids; bytes that are not UTF-8 become U+FFFD."""
-    out = []
-    for row in ids:
-        text = None if row.values is None else b"".join([m.texts[i] for i in row.values.to_numpy(False)])
-        out.append(text if text is None else text.removeprefix(b" ").decode("utf-8", "replace"))
-    return pa.array(out, pa.string())
+    letters = np.frombuffer(b"".join(m.texts), np.uint8)
+    begin = np.cumsum(m.size) - m.size
+    out = [pa.array([], pa.string())]
+    for a, b in pieces(ids.offsets.to_numpy().astype(np.int64) if len(ids) else np.zeros(1, np.int64), 1_000_000):
+        part = ids.slice(a, b - a)
+        row = np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())])
+        flat = part.flatten().to_numpy()
+        size = m.size[flat]
+        stop = np.concatenate([[0], np.cumsum(size)])
+        data = letters[np.repeat(begin[flat] - stop[:-1], size) + np.arange(stop[-1])]
+        offsets = stop[row]
+        # The first space of a text was put there by the encoder.
+        first = offsets[:-1][np.diff(offsets) > 0]
+        first = first[data[first] == 32]
+        data, offsets = np.delete(data, first), offsets - np.searchsorted(first, offsets)
+        valid = None if part.null_count == 0 else part.is_valid().cast(pa.int8()).cast(pa.bool_()).buffers()[1]
+        texts = pa.Array.from_buffers(pa.string(), b - a, [
+            valid, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            texts = pa.array([None if t is None else t.decode("utf-8", "replace")
+                              for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+        out.append(texts)
+    return pa.concat_arrays(out)
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -287,3 +359,20 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     kind = encoded.schema["document"].dataType.simpleString()
     return encoded.select("document", "ids").mapInArrow(decode, f"document {kind}, text string")
+
+
+def encode_stage(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """The documents with their ids and number of ids in place of the text."""
+    encoded = encode_documents(docs, load_pieces(path))
+    return encoded.select("document.*", "ids", F.size("ids").alias("n_ids"))
+
+
+def document_piece_ids(spark, tables: str) -> DataFrame:
+    """Ids of every document, and whether decoding them gives its text back."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = load_pieces()
+    encoded = encode_documents(docs.withColumn("copy", F.xxhash64("text")), model)
+    encoded = encoded.select(F.struct("document.*", "ids").alias("document"), "ids")
+    decoded = decode_documents(encoded, model)
+    return decoded.select("document.doc_id", "document.ids", F.size("document.ids").alias("n_ids"),
+                          (F.xxhash64("text") == F.col("document.copy")).alias("restored"))
