@@ -38,7 +38,7 @@ WORDS = 5
 # Similarity as a fraction: intersection * 4 >= union * 3.
 SHARE = (3, 4)
 # Shingles of the documents compared in one tile.
-TILE_SHINGLES = 3_000_000
+TILE_SHINGLES = 2_000_000
 # Meeting points of a set, four random functions each.
 POINTS = 64
 # Bits of 128 that sketches must share. Sets at the threshold share 112 on average, with a
@@ -269,8 +269,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
         tile, signature = (table[c].to_numpy() for c in ("tile", "signature"))
         border = np.append(np.flatnonzero(np.diff(tile, prepend=tile[0] - 1)), len(tile))
-        data, offsets = text_buffer(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks))
-        sets, first = shingle_sets(data, offsets)
+        parts = [(s, np.diff(f)) for chunk in table["text"].chunks for _, _, s, f in _each_piece(chunk)]
+        sets = np.concatenate([s for s, _ in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([n for _, n in parts]))])
         for a, b in zip(border[:-1], border[1:]):
             rows = a + np.unique(signature[a:b], return_index=True)[1]
             if len(rows) > 1:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes worked on at once; a longer text forms a piece of its own.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
