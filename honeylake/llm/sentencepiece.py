@@ -50,8 +50,6 @@ class WordTable:
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
 
     def lacking(self, keys: np.ndarray) -> np.ndarray:
-        if len(self.keys) + len(keys) > REMEMBERED_WORDS:
-            self.__init__()
         if not len(self.keys):
             return np.arange(len(keys))
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -252,13 +250,34 @@ def _viterbi(m: PieceModel, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def encode_texts(m: PieceModel, texts: pa.Array) -> pa.Array:
-    """Ids of each text, as list<int32>."""
-    out = [_encode_piece(m, texts.slice(a, b - a)) for a, b in pieces(text_buffer(texts)[1])]
-    ids = pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+    """Ids of each text, as list<int32>; words not met before are encoded together."""
+    if len(m.words.keys) > REMEMBERED_WORDS:
+        m.words = WordTable()
+    split = [_split_words(m, texts.slice(a, b - a)) for a, b in pieces(text_buffer(texts)[1])]
+    fresh = []
+    for data, starts, ends, keys, _, _ in split:
+        new = m.words.lacking(keys)
+        size = ends[new] - starts[new]
+        stop = np.cumsum(size)
+        fresh.append((keys[new], size, data[np.repeat(starts[new] - stop + size, size) + np.arange(size.sum())]))
+    if fresh:
+        keys, size, data = map(np.concatenate, zip(*fresh))
+        keys, at = np.unique(keys, return_index=True)
+        stop = np.cumsum(size)
+        m.words.add(keys, *_encode_words(m, data, (stop - size)[at], stop[at]))
+    out = [pa.array([], pa.list_(pa.int32()))]
+    for _, _, _, keys, word, first in split:
+        at = np.searchsorted(m.words.keys, keys)[word]
+        length = m.words.count[at]
+        stop = np.concatenate([[0], np.cumsum(length)])
+        ids = m.words.ids[np.repeat(m.words.place[at] - stop[:-1], length) + np.arange(stop[-1])]
+        out.append(pa.ListArray.from_arrays(pa.array(stop[first].astype(np.int32)), pa.array(ids)))
+    ids = pa.concat_arrays(out)
     return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()) if texts.null_count else ids
 
 
-def _encode_piece(m: PieceModel, texts: pa.Array) -> pa.Array:
+def _split_words(m: PieceModel, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Bytes, then start, end and hash of the distinct words, every word, and each text's first word."""
     data, offsets = text_buffer(texts)
     filled = np.diff(offsets) > 0
     # The model puts a space before every text.
@@ -270,13 +289,7 @@ def _encode_piece(m: PieceModel, texts: pa.Array) -> pa.Array:
     starts = np.flatnonzero(begin)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
     keys, sample, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    new = m.words.lacking(keys)
-    m.words.add(keys[new], *_encode_words(m, data, starts[sample[new]], ends[sample[new]]))
-    at = np.searchsorted(m.words.keys, keys)[word]
-    length = m.words.count[at]
-    stop = np.concatenate([[0], np.cumsum(length)])
-    ids = m.words.ids[np.repeat(m.words.place[at] - stop[:-1], length) + np.arange(stop[-1])]
-    return pa.ListArray.from_arrays(pa.array(stop[np.searchsorted(starts, offsets)].astype(np.int32)), pa.array(ids))
+    return data, starts[sample], ends[sample], keys, word.astype(np.int32), np.searchsorted(starts, offsets)
 
 
 def _encode_words(m: PieceModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
