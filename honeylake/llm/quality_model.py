@@ -100,8 +100,8 @@ def _pooled(vectors: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.nd
     rows, first = _tokens(data, offsets)
     total = np.zeros((len(offsets) - 1, WIDTH))
     # Long texts are summed in steps of bounded memory.
-    for a in range(0, len(rows), 200_000):
-        total += by_row(vectors[rows[a:a + 200_000]], np.clip(first - a, 0, min(200_000, len(rows) - a)))
+    for a in range(0, len(rows), 40_000):
+        total += by_row(vectors[rows[a:a + 40_000]], np.clip(first - a, 0, min(40_000, len(rows) - a)))
     again = np.zeros(len(rows))
     place = np.arange(len(rows)) - np.repeat(first[:-1], np.diff(first))
     for gap in (1, 2):
@@ -155,7 +155,7 @@ def learn_quality(labelled: DataFrame, most: int = TRAINING_TEXTS) -> dict:
     if len(set(y)) < 2:
         return {"constant": float(y.mean()) if len(y) else 0.5}
     data, offsets = text_buffer(pa.concat_arrays(rows["text"].cast(pa.large_string()).chunks))
-    parts = [(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in pieces(offsets)]
+    parts = [(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in pieces(offsets, 100_000)]
     vectors = _word_vectors([_tokens(*p)[0] for p in parts])
     x = np.concatenate([_pooled(vectors, *p) for p in parts])
     return {"vectors": vectors.astype(np.float32), "net": _fit_network(x, y)}
