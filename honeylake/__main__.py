@@ -72,6 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--run-dir", required=True)
         if name == "backfill":
             p.add_argument("--now", help="ISO time, default the current time")
+            p.add_argument("--cap", type=int, help="keep only so many events per site and hour")
         else:
             p.add_argument("--log", choices=["firewall", "http"], default="firewall")
     args = parser.parse_args(argv)
@@ -88,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
         now = (datetime.fromisoformat(args.now) if args.now else datetime.now(timezone.utc))
         if now.tzinfo is None:
             now = now.replace(tzinfo=timezone.utc)
-        fresh = maintenance.prepare_backfill(spark, args.tables, now)
+        fresh = maintenance.prepare_backfill(spark, args.tables, now, cap=args.cap)
         maintenance.apply_backfill_to_archive(spark, args.archive, fresh, now, args.run_dir)
     elif args.command == "scrub":
         t = LogTables(spark, args.tables)

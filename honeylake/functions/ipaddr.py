@@ -18,9 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_V4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-_V4_TAIL = r"^(.*:)(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})$"
-_HEX_GROUP = "^[0-9a-f]{1,4}$"
+_V4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+_V4_TAIL = r"^(.*:)(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})\z"
+_HEX_GROUP = r"^[0-9a-f]{1,4}\z"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -89,7 +89,7 @@ def ipv6_bits(text: Column) -> Column:
 
         def with_hexed(hexed: Column) -> Column:
             def with_groups(groups: Column) -> Column:
-                ok = hexed.rlike("^[0-9a-f:]+$") & F.forall(groups, lambda g: g.rlike(_HEX_GROUP))
+                ok = hexed.rlike(r"^[0-9a-f:]+\z") & F.forall(groups, lambda g: g.rlike(_HEX_GROUP))
                 return F.when(ok, F.array_join(
                     F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), ""))
             return let(_groups(hexed), with_groups)
@@ -111,8 +111,8 @@ def network_struct(entry: Column) -> Column:
     def with_addr(a: Column) -> Column:
         fam = family(a)
         full = F.when(fam == 6, F.lit(128)).otherwise(F.lit(32))
-        after = F.regexp_extract(entry, r"^[^/]*/(.*)$", 1)
-        plen = F.when(~has_len, full).when(after.rlike(r"^\d{1,3}$"), after.cast("int"))
+        after = F.substr(entry, F.instr(entry, "/") + 1)
+        plen = F.when(~has_len, full).when(after.rlike(r"^\d{1,3}\z"), after.cast("int"))
 
         def with_parts(parts: Column) -> Column:
             bits, n = parts["bits"], parts["n"]

@@ -22,10 +22,6 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-def day_start(ts: Column) -> Column:
-    return F.date_trunc("day", ts)
-
-
 def activity_duration(first: Column, last: Column) -> Column:
     """Length of an activity span as a label.
 

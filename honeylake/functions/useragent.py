@@ -6,7 +6,7 @@ NULL, empty or space-only agent is 'Unknown' in all three columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Browser rules, bots first, then browsers from specific to generic:
@@ -61,9 +61,8 @@ DEVICE_DEFAULT = "Desktop"
 UNKNOWN = "Unknown"
 
 
-def _label(agent: Column, rules, default: str) -> Column:
-    lowered = F.lower(agent)
-    blank = agent.isNull() | (F.trim(agent) == "")
+def _label(lowered: Column, rules, default: str) -> Column:
+    blank = lowered.isNull() | (F.trim(lowered) == "")
     expr = F.when(blank, F.lit(UNKNOWN))
     for needles, label in rules:
         cond = None
@@ -75,18 +74,27 @@ def _label(agent: Column, rules, default: str) -> Column:
 
 
 def browser(agent: Column) -> Column:
-    return _label(agent, BROWSER_RULES, BROWSER_DEFAULT)
+    return _label(F.lower(agent), BROWSER_RULES, BROWSER_DEFAULT)
 
 
 def operating_system(agent: Column) -> Column:
-    return _label(agent, OS_RULES, OS_DEFAULT)
+    return _label(F.lower(agent), OS_RULES, OS_DEFAULT)
 
 
 def device(agent: Column) -> Column:
-    return _label(agent, DEVICE_RULES, DEVICE_DEFAULT)
+    return _label(F.lower(agent), DEVICE_RULES, DEVICE_DEFAULT)
 
 
 def ua_columns(agent: Column) -> dict[str, Column]:
     """The three label columns as they are appended to curated events."""
     return {"uaBrowser": browser(agent), "uaOS": operating_system(agent),
             "uaDevice": device(agent)}
+
+
+def with_agent_labels(events: DataFrame) -> DataFrame:
+    """Append the three label columns; each agent is lowered once, in a column of its own."""
+    lowered = F.col("__agent")
+    return (events.withColumn("__agent", F.lower("userAgent"))
+            .withColumns({"uaBrowser": _label(lowered, BROWSER_RULES, BROWSER_DEFAULT),
+                          "uaOS": _label(lowered, OS_RULES, OS_DEFAULT),
+                          "uaDevice": _label(lowered, DEVICE_RULES, DEVICE_DEFAULT)}).drop("__agent"))

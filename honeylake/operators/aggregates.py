@@ -53,10 +53,10 @@ def unique_ips(df: DataFrame, unit: str, alias: str, ts: str = "datetime",
 
 
 def incident_type(token_type: Column) -> Column:
-    """Aggregate: the greatest mapped label of a token's rows, else 'UC'."""
-    mapped = (F.when(token_type == "aws_keys", F.lit(AWS_KEY_INCIDENT))
-              .when(token_type == "wireguard", F.lit(WIREGUARD_INCIDENT)))
-    return F.coalesce(F.max(mapped), F.lit(UNCLASSIFIED_INCIDENT))
+    """Aggregate: what a token's rows say it is; a VPN client goes before a key, else 'UC'."""
+    return (F.when(F.max(token_type == "wireguard"), F.lit(WIREGUARD_INCIDENT))
+            .when(F.max(token_type == "aws_keys"), F.lit(AWS_KEY_INCIDENT))
+            .otherwise(F.lit(UNCLASSIFIED_INCIDENT)))
 
 
 def span_aggregates(ts: Column) -> list[Column]:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeylake import schemas
-from honeylake.functions.useragent import ua_columns
+from honeylake.functions.useragent import with_agent_labels
 from honeylake.operators.countries import country_dim, with_country
 from honeylake.operators.dedup import dedup_events, distinct_records
 from honeylake.operators.exclusion import drop_excluded, excluded_addresses
 from honeylake.operators.incidents import flatten_incidents
-from honeylake.operators.threat import ip_universe, threat_scores, with_threat
+from honeylake.operators.threat import incident_flags, ip_universe, threat_scores, with_threat
 from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, FIREWALL_KEY_SQL,
                                         HTTP_KEY_SQL)
 from honeylake.session import shared_dir
@@ -62,6 +62,17 @@ class Deployment:
     def scores(self) -> DataFrame:
         return threat_scores(self.universe, self.t.feeds)
 
+    def scores_of(self, rows: DataFrame, ip_col: str) -> DataFrame:
+        """Scores of the addresses in ``rows`` alone; reads no other event log."""
+        shared_dir(self.spark)
+        ips = rows.select(F.col(ip_col).alias("clientIP")).where("clientIP IS NOT NULL").distinct()
+        return threat_scores(incident_flags(ips, self.incidents_kept().select("src_ip")).checkpoint(),
+                             self.t.feeds)
+
+    @cached_property
+    def http_scores(self) -> DataFrame:
+        return self.scores_of(self.http_kept(), "clientIP")
+
     # -- curated rows --------------------------------------------------------
     def http_kept(self) -> DataFrame:
         """HTTP rows with an address that is not excluded (duplicates remain)."""
@@ -93,13 +104,15 @@ class Deployment:
         if threat:
             out = with_threat(out, scores if scores is not None else self.scores, "clientIP")
         if agent:
-            out = out.withColumns(ua_columns(F.col("userAgent")))
+            out = with_agent_labels(out)
         return out
 
     def curated_http(self, scores: DataFrame | None = None) -> DataFrame:
-        return finish_events(self.enrich(self.http_rows(), scores=scores), schemas.HTTP_COLUMNS)
+        return finish_events(self.enrich(self.http_rows(), scores=scores if scores is not None else self.http_scores), schemas.HTTP_COLUMNS)
 
     def curated_firewall(self, scores: DataFrame | None = None) -> DataFrame:
+        if scores is None:
+            scores = self.scores_of(self.firewall_kept(), "clientIP")
         return finish_events(self.enrich(self.firewall_rows(), scores=scores),
                              schemas.FIREWALL_COLUMNS)
 
@@ -114,7 +127,9 @@ class Deployment:
         else:
             out = out.withColumn("country", F.lit(None).cast("string"))
         if threat:
-            out = with_threat(out, scores if scores is not None else self.scores, "src_ip")
+            if scores is None:
+                scores = self.scores_of(self.incidents_kept(), "src_ip")
+            out = with_threat(out, scores, "src_ip")
         else:
             out = out.withColumns({"threat_score": F.lit(None).cast("int"),
                                    "matched_feeds": F.lit(None).cast("string")})

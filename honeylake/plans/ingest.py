@@ -1,11 +1,11 @@
 """The ingest job: rebuild the three curated tables from the raw inputs.
 
 Write-audit-publish: every run writes into its own folder
-``<out>/runs/<run_id>/`` (threat scores once, then firewall and HTTP
+``<out>/runs/<run_id>-<random>/`` (threat scores once, then firewall and HTTP
 partitioned by event_date, then incidents newest first) and only then adds
-a marker under ``<out>/_published/``. Readers take the newest published run,
-so a stopped or failed run leaves the previous tables readable, and a rerun
-with the same run id rewrites the same rows.
+a marker with the time to ``<out>/_published/``. Readers take the run published
+last. No folder is written twice, so a stopped or failed run, also a rerun of a
+published id, leaves the previous tables readable.
 """
 
 from __future__ import annotations
@@ -31,26 +31,27 @@ def ingest(d: Deployment, out_root: str, run_id: str | None = None) -> str:
     """Run the ingest for one deployment; returns the published run folder."""
     spark = d.spark
     run_id = run_id or new_run_id()
-    run_dir = f"{out_root.rstrip('/')}/runs/{run_id}"
+    run_dir = f"{out_root.rstrip('/')}/runs/{run_id}-{uuid.uuid4().hex[:8]}"
     # Scores are computed once and shared by the three writes; the written
     # table also cuts the lineage, so each write re-reads only its own log.
     d.scores.write.mode("overwrite").parquet(f"{run_dir}/threat_scores")
     scores = spark.read.parquet(f"{run_dir}/threat_scores")
-    (d.curated_firewall(scores).write.mode("overwrite").partitionBy("event_date")
+    (d.curated_firewall(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{run_dir}/firewall"))
-    (d.curated_http(scores).write.mode("overwrite").partitionBy("event_date")
+    (d.curated_http(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{run_dir}/http"))
     newest_first(d.curated_incidents(scores)).write.mode("overwrite").parquet(
         f"{run_dir}/incidents")
-    marker = spark.createDataFrame([(run_id, run_dir)], "run_id string, run_dir string")
-    marker.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_published/run_id={run_id}")
+    marker = spark.createDataFrame([(run_id, run_dir, datetime.now(timezone.utc))],
+                                   "run_id string, run_dir string, published_at timestamp")
+    marker.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_published")
     return run_dir
 
 
 def latest_run(spark: SparkSession, out_root: str) -> str:
-    """Folder of the newest published run."""
+    """Folder of the run published last."""
     marks = spark.read.parquet(f"{out_root.rstrip('/')}/_published")
-    row = marks.agg(F.max_by("run_dir", "run_id").alias("d")).first()
+    row = marks.agg(F.max_by("run_dir", "published_at").alias("d")).first()
     return row["d"]
 
 

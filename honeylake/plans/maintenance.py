@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeylake import schemas
@@ -48,25 +48,30 @@ def _ts(value: datetime):
 
 def prepare_backfill_events(fetched: DataFrame, zones: DataFrame, excluded: DataFrame,
                             now: datetime = BACKFILL_NOW, days: int = BACKFILL_DAYS,
-                            cap: int = BACKFILL_CAP) -> DataFrame:
+                            cap: int | None = BACKFILL_CAP) -> DataFrame:
     """Fresh events for a backfill: complete hours of the window, the ``cap``
-    newest per zone and hour, zone-tagged, then excluded addresses removed
+    newest per zone and hour (all for a ``cap`` of None), zone-tagged, then excluded addresses removed
     (events without an address stay)."""
     start, end = backfill_window(now, days)
     rows = fetched.where((F.col("datetime") >= _ts(start)) & (F.col("datetime") < _ts(end)))
     named = zones.select("zone_id", F.col("name").alias("zone"))
     rows = rows.join(named, "zone_id").withColumn("__slot", F.date_trunc("hour", "datetime"))
     order = [F.desc("datetime"), F.asc_nulls_last("rayName"), F.asc_nulls_last("clientIP")]
+    capped = rows if cap is None else _newest(rows, order, cap)
+    kept = drop_excluded(capped, excluded, "clientIP", keep_null=True)
+    return kept.select("zone", *schemas.FETCHED_FIELDS,
+                       F.date_format("__slot", "yyyy-MM-dd").alias("slot_date"),
+                       F.date_format("__slot", "HH").alias("slot_hour"))
+
+
+def _newest(rows: DataFrame, order: list[Column], cap: int) -> DataFrame:
+    """The first ``cap`` rows of each zone and hour."""
     salted = rows.withColumn("__salt", F.pmod(F.xxhash64("rayName", "clientIP", "datetime"),
                                               F.lit(CAP_SALTS)))
     part = salted.withColumn("__r", F.row_number().over(
         Window.partitionBy("zone", "__slot", "__salt").orderBy(*order))).where(F.col("__r") <= cap)
-    capped = part.withColumn("__r", F.row_number().over(
+    return part.withColumn("__r", F.row_number().over(
         Window.partitionBy("zone", "__slot").orderBy(*order))).where(F.col("__r") <= cap)
-    kept = drop_excluded(capped, excluded, "clientIP", keep_null=True)
-    return kept.select("zone", *schemas.FETCHED_FIELDS,
-                       F.date_format("__slot", "yyyy-MM-dd").alias("slot_date"),
-                       F.date_format("__slot", "HH").alias("slot_hour"))
 
 
 def with_archive_slot(archived: DataFrame) -> DataFrame:
@@ -161,7 +166,7 @@ def scrub_counts(events: DataFrame, excluded: DataFrame) -> DataFrame:
 # -- queries over one tables folder -------------------------------------------------
 
 def prepare_backfill(spark: SparkSession, root: str, now: datetime = BACKFILL_NOW,
-                     days: int = BACKFILL_DAYS, cap: int = BACKFILL_CAP) -> DataFrame:
+                     days: int = BACKFILL_DAYS, cap: int | None = BACKFILL_CAP) -> DataFrame:
     """Fetched firewall events selected for a backfill."""
     t = LogTables(spark, root)
     return prepare_backfill_events(t.fetched, t.zones, excluded_addresses(t.exclusions),
@@ -169,7 +174,7 @@ def prepare_backfill(spark: SparkSession, root: str, now: datetime = BACKFILL_NO
 
 
 def backfill_report(spark: SparkSession, root: str, now: datetime = BACKFILL_NOW,
-                    days: int = BACKFILL_DAYS, cap: int = BACKFILL_CAP) -> DataFrame:
+                    days: int = BACKFILL_DAYS, cap: int | None = BACKFILL_CAP) -> DataFrame:
     """Dry run: fresh events per hour slot of the window and whether it would be written."""
     start, end = backfill_window(now, days)
     n_slots = int((end - start).total_seconds() // 3600)
@@ -185,7 +190,7 @@ def backfill_report(spark: SparkSession, root: str, now: datetime = BACKFILL_NOW
 
 
 def apply_backfill(spark: SparkSession, root: str, now: datetime = BACKFILL_NOW,
-                   days: int = BACKFILL_DAYS, cap: int = BACKFILL_CAP) -> DataFrame:
+                   days: int = BACKFILL_DAYS, cap: int | None = BACKFILL_CAP) -> DataFrame:
     """Import the firewall log into an archive, backfill it, and read it back.
 
     The archive and run folders are created under the session's shared

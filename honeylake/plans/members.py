@@ -12,7 +12,7 @@ from honeylake.functions.timefmt import render
 from honeylake.operators.aggregates import span_aggregates, span_columns
 from honeylake.operators.threat import with_threat
 from honeylake.plans.curate import Deployment
-from honeylake.plans.threat_reports import (INCIDENT_SPANS_BY_TOKEN_SQL, incident_spans_by_token,
+from honeylake.plans.threat_reports import (incident_spans_by_token,
                                             select_token)
 from honeylake.sources.tables import LogTables
 
@@ -43,7 +43,7 @@ def members_attackers(spark: SparkSession, root: str) -> DataFrame:
     latest = (inc.withColumn("__rn", F.row_number().over(
         Window.partitionBy("src_ip").orderBy(*order))).where(F.col("__rn") == 1)
         .drop("threat_score", "matched_feeds"))
-    scored = with_threat(latest, d.scores, "src_ip").withColumn(
+    scored = with_threat(latest, d.scores_of(latest, "src_ip"), "src_ip").withColumn(
         "attacker", mask_address(F.col("src_ip")))
     return scored.select(*ATTACKER_COLUMNS).orderBy(
         F.desc_nulls_last("threat_score"), *[F.asc_nulls_last(c) for c in ATTACKER_COLUMNS[1:]])
@@ -158,16 +158,3 @@ def members_high_entropy(spark: SparkSession, root: str,
         F.when(F.size("asn_names") > 0, F.col("asn_names")).alias("as_name"),
         render(F.col("__first")).alias("first_seen"), render(F.col("__last")).alias("last_seen"),
     ).orderBy(F.desc("unique_bot_count"), F.desc("entropy"), F.asc("request_path"))
-
-
-# -- reference SQL (DuckDB, tables as views) ------------------------------------------
-
-MEMBER_REPORT_SQL = {
-    "members_incidents_summary": INCIDENT_SPANS_BY_TOKEN_SQL,
-    "path_entropy": (
-        "WITH p AS (SELECT DISTINCT clientRequestPath AS path FROM http_events "
-        "WHERE length(clientRequestPath) > 5), "
-        "c AS (SELECT path, ch, count(*) AS n, any_value(length(path)) AS len "
-        "FROM p, unnest(string_split(path, '')) AS t(ch) GROUP BY path, ch) "
-        "SELECT path, -sum((n / len) * log2(n / len)) AS entropy_score FROM c GROUP BY path"),
-}

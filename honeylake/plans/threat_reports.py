@@ -11,7 +11,6 @@ from honeylake.operators.aggregates import incident_type, span_aggregates, span_
 from honeylake.operators.countries import with_country
 from honeylake.operators.threat import with_threat
 from honeylake.plans.curate import Deployment
-from honeylake.plans.sql_common import EXCLUDED_CTE, INCIDENTS_CTE, incident_span_sql
 
 PUBLIC_ROWS = 10
 
@@ -71,7 +70,7 @@ def threat_consensus_indicators(spark: SparkSession, root: str,
     d = Deployment(spark, root)
     pairs = (d.http_rows(payload=False).groupBy("clientIP", "clientCountryName")
              .agg(F.count(F.lit(1)).alias("n")))
-    flagged = with_threat(pairs, d.scores, "clientIP").where(F.col("threat_score") > 0)
+    flagged = with_threat(pairs, d.http_scores, "clientIP").where(F.col("threat_score") > 0)
     named = with_country(flagged, d.countries, "clientCountryName")
     groups = (named.groupBy("threat_score", "matched_feeds", F.col("country_name").alias("country"))
               .agg(F.sum("n").cast("bigint").alias("hits")))
@@ -84,7 +83,7 @@ def threat_suspicious_requests(spark: SparkSession, root: str,
                                k: int = PUBLIC_ROWS) -> DataFrame:
     """The k highest-scoring flagged HTTP requests."""
     d = Deployment(spark, root)
-    rows = with_threat(d.http_rows(payload=False), d.scores, "clientIP").where(
+    rows = with_threat(d.http_rows(payload=False), d.http_scores, "clientIP").where(
         F.col("threat_score") > 0)
     rows = with_country(rows, d.countries, "clientCountryName")
     out = rows.select(render(F.col("datetime")).alias("datetime"),
@@ -111,19 +110,3 @@ def threat_unknown_ua(spark: SparkSession, root: str, k: int = PUBLIC_ROWS) -> D
                                       F.when(v, F.lit("device"))))
     cols = ["user_agent", "browser", "operating_system", "device_type", "unknown_fields"]
     return rows.orderBy(*[F.asc_nulls_last(c) for c in cols]).limit(k)
-
-
-# -- reference SQL (DuckDB, tables as views) ------------------------------------------
-
-INCIDENT_SPANS_BY_TOKEN_SQL = (
-    f"WITH {EXCLUDED_CTE}, {INCIDENTS_CTE}, spans AS (SELECT token, coalesce(max(CASE "
-    "WHEN token_type = 'aws_keys' THEN 'Compromised AWS API Key' "
-    "WHEN token_type = 'wireguard' THEN 'Compromised Wireguard VPN Client Config' END), 'UC') "
-    f"AS incident_type, {incident_span_sql()} FROM incidents GROUP BY token) "
-    "SELECT incident_type, first_seen, last_seen, active_duration FROM spans "
-    "ORDER BY first_seen NULLS LAST, incident_type NULLS LAST, last_seen NULLS LAST, "
-    "active_duration NULLS LAST")
-
-THREAT_REPORT_SQL = {
-    "threat_incidents_summary": INCIDENT_SPANS_BY_TOKEN_SQL + f" LIMIT {PUBLIC_ROWS}",
-}

@@ -44,11 +44,6 @@ def write_lines(lines: DataFrame, root: str) -> None:
      .partitionBy(*ARCHIVE_PARTITIONS).text(root))
 
 
-def write_archive(records: DataFrame, root: str, columns: list[str]) -> None:
-    """Store records in the archive layout, replacing the partitions they cover."""
-    write_lines(archive_lines(records, columns), root)
-
-
 def import_archive(records: DataFrame, root: str, columns: list[str]) -> None:
     """Create a new archive at ``root`` from records (fails if it exists)."""
     (archive_lines(records, columns).repartition(*ARCHIVE_PARTITIONS)

@@ -38,10 +38,6 @@ def _typed_column(df: DataFrame, f: StructField):
     return c.alias(f.name)
 
 
-def _typed(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[_typed_column(df, f) for f in schema.fields])
-
-
 def read_json_records(spark: SparkSession, root: str, schema: StructType,
                       framing: str = "array") -> DataFrame:
     """Every ``*.json`` file under ``root`` at any depth, one row per record."""

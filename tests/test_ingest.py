@@ -30,3 +30,20 @@ def test_unpublished_run_leaves_previous_tables(spark, sf0001, scratch):
     d.scores.write.parquet(f"{out}/runs/r2/threat_scores")
     assert ingest.latest_run(spark, out) == before
     assert ingest.load_curated(spark, out)["firewall"].where(F.col("event_date").isNotNull()).count() > 0
+
+
+def test_the_run_published_last_wins_and_a_stopped_rerun_changes_nothing(spark, sf0001, scratch, monkeypatch):
+    out = f"{scratch}/curated"
+    runs = [ingest.ingest(curate.Deployment(spark, sf0001), out, run_id=r) for r in ("run9", "run10")]
+    assert ingest.latest_run(spark, out) == runs[1]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(curate.Deployment, "curated_http", stop)
+    try:
+        ingest.ingest(curate.Deployment(spark, sf0001), out, run_id="run10")
+    except RuntimeError:
+        pass
+    assert ingest.latest_run(spark, out) == runs[1]
+    assert all(t.count() for t in ingest.load_curated(spark, out).values())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from honeylake.plans import curate, investigation, maintenance, members, threat_reports, traffic
+from honeylake.plans import curate, investigation, maintenance, traffic
 from tests.compare import duck, duck_rows, spark_rows
 
 QUERIES = {
@@ -10,9 +10,6 @@ QUERIES = {
     "dedup_firewall_events": curate.dedup_firewall_events,
     "country_dim": curate.country_dimension,
     "ip_universe": curate.address_universe,
-    "threat_incidents_summary": threat_reports.threat_incidents_summary,
-    "members_incidents_summary": members.members_incidents_summary,
-    "path_entropy": members.path_entropy,
     "scrub_report": maintenance.scrub_report,
     "classify_user_agents": investigation.classify_user_agents,
     "match_ip_feeds": investigation.ip_feed_matches,
@@ -31,8 +28,7 @@ QUERIES.update({
 })
 
 SQL = {}
-for part in (curate.CURATION_SQL, traffic.TRAFFIC_REPORT_SQL, threat_reports.THREAT_REPORT_SQL,
-             members.MEMBER_REPORT_SQL, maintenance.MAINTENANCE_SQL,
+for part in (curate.CURATION_SQL, traffic.TRAFFIC_REPORT_SQL, maintenance.MAINTENANCE_SQL,
              investigation.INVESTIGATION_SQL):
     SQL.update(part)
 

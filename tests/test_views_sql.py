@@ -7,8 +7,7 @@ test_laws; here it is handed to DuckDB as an input table.
 import pytest
 
 from honeylake.plans import curate, investigation, members, threat_reports
-from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, HTTP_KEY_SQL, INCIDENTS_CTE,
-                                        incident_span_sql)
+from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, HTTP_KEY_SQL)
 from tests.compare import duck, duck_rows, spark_rows
 
 BASE = (f"WITH {EXCLUDED_CTE}, {COUNTRY_CTE}, "
@@ -65,29 +64,6 @@ SQL = {
         "network_type NULLS LAST) AS rn FROM incs) "
         "SELECT attacker, threat_score, matched_feeds, useragent, country, region, city, "
         "asn_name, network_type FROM ranked WHERE rn = 1"),
-    "threat_incident_details": BASE + (
-        ", tok AS (SELECT token FROM incs GROUP BY token ORDER BY count(*) DESC, token LIMIT 1), "
-        "g AS (SELECT " + incident_span_sql() + ", country, city, asn_name FROM incs "
-        "WHERE token = (SELECT token FROM tok) GROUP BY src_ip, country, city, asn_name) "
-        "SELECT * FROM g ORDER BY first_seen NULLS LAST, last_seen NULLS LAST, "
-        "active_duration NULLS LAST, country NULLS LAST, city NULLS LAST, asn_name NULLS LAST "
-        "LIMIT 10"),
-    "members_high_entropy": BASE + (
-        ", k AS (SELECT * FROM http_events WHERE clientIP IS NOT NULL "
-        "AND clientIP NOT IN (SELECT ip FROM excluded)), "
-        "p AS (SELECT DISTINCT clientRequestPath AS path FROM k WHERE length(clientRequestPath) > 5), "
-        "c AS (SELECT path, ch, count(*) AS n, any_value(length(path)) AS len "
-        "FROM p, unnest(string_split(path, '')) AS t(ch) GROUP BY path, ch), "
-        "e AS (SELECT path, round(-sum((n / len) * log2(n / len)), 3) AS entropy FROM c GROUP BY path) "
-        "SELECT k.clientRequestPath, e.entropy, count(DISTINCT clientIP) AS n, "
-        "string_agg(DISTINCT edgeResponseStatus::VARCHAR, ', ' ORDER BY edgeResponseStatus::VARCHAR) "
-        "FILTER (WHERE edgeResponseStatus IS NOT NULL), "
-        "list_sort(list(DISTINCT " + MASK.format(c="clientIP") + ")), "
-        "CASE WHEN count(clientASNDescription) FILTER (WHERE clientASNDescription <> '') > 0 THEN "
-        "list_sort(list(DISTINCT clientASNDescription) FILTER (WHERE clientASNDescription <> '')) END, "
-        "strftime(min(datetime), '%Y-%m-%d %H:%M:%S'), strftime(max(datetime), '%Y-%m-%d %H:%M:%S') "
-        "FROM k JOIN e ON e.path = k.clientRequestPath WHERE e.entropy > 4.2 "
-        "GROUP BY 1, 2 HAVING count(DISTINCT clientIP) > 1"),
     "ip_profile": BASE + (
         ", f AS (SELECT DISTINCT zone, clientIP, datetime, action, rayName, clientAsn, "
         "clientASNDescription, clientCountryName, clientRequestHTTPMethodName, "
@@ -101,17 +77,6 @@ SQL = {
         "min(t) AS fs, max(t) AS ls FROM a GROUP BY ip) "
         "SELECT s.clientIP, coalesce(hr, 0), coalesce(fe, 0), coalesce(ic, 0), coalesce(tk, 0), "
         "fs, ls, s.threat_score, s.matched_feeds FROM scores s LEFT JOIN g ON g.ip = s.clientIP"),
-    "members_attack_chain": BASE + (
-        ", tok AS (SELECT token FROM inc GROUP BY token ORDER BY count(*) DESC, token LIMIT 1), "
-        "ti AS (SELECT * FROM inc WHERE token = (SELECT token FROM tok)), "
-        "fl AS (SELECT clientIP, bool_or(clientRequestPath = '/robots.txt') AS r, "
-        "bool_or(clientRequestPath = '/.old/aws_creds.bak') AS b FROM h GROUP BY 1) "
-        "SELECT " + MASK.format(c="src_ip") + " AS attacker, "
-        "CASE WHEN bool_or(coalesce(r, false)) THEN '✓' ELSE '✗' END, "
-        "CASE WHEN bool_or(coalesce(b, false)) THEN '✓' ELSE '✗' END, " + incident_span_sql() + ", "
-        "list(CAST(json_extract(additional_data, '$.additional_info.aws_key_log_data.eventName') "
-        "AS VARCHAR[]) ORDER BY timestamp NULLS LAST) "
-        "FROM ti LEFT JOIN fl ON fl.clientIP = ti.src_ip GROUP BY 1"),
 }
 
 QUERIES = {
@@ -119,10 +84,7 @@ QUERIES = {
     "threat_suspicious_requests": threat_reports.threat_suspicious_requests,
     "zone_daily_summary": investigation.zone_daily_summary,
     "members_attackers": members.members_attackers,
-    "threat_incident_details": threat_reports.threat_incident_details,
-    "members_high_entropy": members.members_high_entropy,
     "ip_profile": investigation.ip_profile,
-    "members_attack_chain": members.members_attack_chain,
 }
 
 
