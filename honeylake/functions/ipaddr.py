@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_V4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+# Numbers with a leading zero are refused: some programs read them as octal.
+_V4 = r"^(?:(?:0|[1-9]\d{0,2})(?:\.(?!\z)|\z)){4}\z"
 _V4_TAIL = r"^(.*:)(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})\z"
 _HEX_GROUP = r"^[0-9a-f]{1,4}\z"
 
