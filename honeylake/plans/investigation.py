@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeylake.functions.useragent import ua_columns
+from honeylake.operators.dedup import distinct_records
 from honeylake.operators.graph import connected_components
 from honeylake.operators.threat import labels_of, match_cidr_feeds, match_ip_feeds, with_threat
 from honeylake.plans.curate import Deployment
 from honeylake.plans.members import BAIT_PATH, MIN_ENTROPY, high_entropy_paths
 from honeylake.plans.sql_common import EXCLUDED_CTE, ua_sql
-from honeylake.schemas import ADDRESS_FEEDS, SOURCE_LABELS
+from honeylake.schemas import ADDRESS_FEEDS, HTTP_KEY, SOURCE_LABELS
+from honeylake.session import shared_dir
 from honeylake.sources.tables import LogTables
 
 TOR_COUNTRY_CODE = "T1"
@@ -169,61 +171,77 @@ def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
     return flagged.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")
 
 
+def _paths_in_reach(requests: DataFrame, window: int, bait_path: str) -> DataFrame:
+    """Changes in how many distinct paths an address requested during the last ``window``.
+
+    A path counts from a request until ``window`` later; periods that touch are
+    one. Requests of a path within one slot as long as the window always touch,
+    so only the first and last of each slot are put in order.
+    """
+    slots = (requests.where(F.col("path").isNotNull())
+             .groupBy("ip", "path", F.floor(F.col("at") / window).alias("slot"))
+             .agg(F.min("at").alias("lo"), F.max("at").alias("hi")))
+    order = Window.partitionBy("ip", "path").orderBy("slot")
+    opens = F.coalesce(F.col("lo") > F.lag("hi").over(order) + window, F.lit(True))
+    closes = F.coalesce(F.lead("lo").over(order) > F.col("hi") + window, F.lit(True))
+    ends = slots.select("ip", "path", "lo", "hi", opens.alias("opens"), closes.alias("closes"))
+    change = F.explode(F.array(
+        F.struct(F.col("lo").alias("at"), F.col("opens").cast("long").alias("paths")),
+        F.struct((F.col("hi") + window + 1).alias("at"), (-F.col("closes").cast("long")).alias("paths"))))
+    bait = F.when(F.col("path") == bait_path, F.col("c.paths")).otherwise(F.lit(0))
+    return ends.select("ip", "path", change.alias("c")).where("c.paths != 0").select(
+        "ip", "c.at", F.lit(0).alias("requests"), "c.paths", bait.alias("bait"))
+
+
 def incident_prior_requests(spark: SparkSession, root: str,
                             window_hours: int = PRIOR_WINDOW_HOURS,
                             bait_path: str = BAIT_PATH) -> DataFrame:
     """The source's curated HTTP requests during the window before each incident.
 
-    A range join by address, done as equi-joins on (address, hour bucket):
-    whole hours inside a window use per-hour counts, the two partial edge
-    hours use per-second counts (at most 3,600 rows each), and distinct
-    paths use per-(address, path, hour) first and last times. An incident
-    therefore touches a bounded number of rows per hour of its window,
-    however many requests its source sent.
+    Each request counts from its own time until the window's length later, so
+    the requests before an incident are a running sum of such changes at the
+    incident's time. The sum runs over the hours of an address and then within
+    each hour: work grows with requests plus incidents, never their product.
     """
     if window_hours < 1:
         raise ValueError("window_hours must be at least 1")
     d = Deployment(spark, root)
-    win = window_hours * 3600
-    inc = d.curated_incidents(threat=False, country=False).where(F.col("timestamp").isNotNull())
-    points = (inc.select(F.col("src_ip").alias("ip"), F.col("timestamp").alias("ts")).distinct()
-              .withColumn("b", F.unix_seconds("ts"))
-              .withColumn("a", F.col("b") - F.lit(win))
-              .withColumn("ba", F.floor(F.col("a") / 3600))
-              .withColumn("bb", F.floor(F.col("b") / 3600)))
-    per_hour = points.withColumn("bucket", F.explode(F.sequence("ba", "bb")))
-    # Only requests from incident sources can count: a semi join first keeps
-    # the three aggregations below to that (usually tiny) share of traffic.
-    sources = points.select("ip").distinct()
-    http = (d.http_rows(payload=False).where(F.col("datetime").isNotNull())
-            .select(F.col("clientIP").alias("ip"), F.unix_seconds("datetime").alias("s"),
-                    F.col("clientRequestPath").alias("path"))
-            .join(sources, "ip", "left_semi")
-            .withColumn("bucket", F.floor(F.col("s") / 3600)))
-    hour_counts = http.groupBy("ip", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    sec_counts = http.groupBy("ip", "bucket", "s").agg(F.count(F.lit(1)).alias("n"))
-    path_spans = (http.where(F.col("path").isNotNull()).groupBy("ip", "path", "bucket")
-                  .agg(F.min("s").alias("lo"), F.max("s").alias("hi")))
-    key = ["ip", "ts"]
-    inner = (per_hour.where((F.col("bucket") > F.col("ba")) & (F.col("bucket") < F.col("bb")))
-             .join(hour_counts, ["ip", "bucket"]).groupBy(*key).agg(F.sum("n").alias("n")))
-    edges = (per_hour.where((F.col("bucket") == F.col("ba")) | (F.col("bucket") == F.col("bb")))
-             .join(sec_counts, ["ip", "bucket"])
-             .where((F.col("s") >= F.col("a")) & (F.col("s") <= F.col("b")))
-             .groupBy(*key).agg(F.sum("n").alias("n")))
-    counts = inner.unionByName(edges).groupBy(*key).agg(F.sum("n").alias("prior_requests"))
-    paths = (per_hour.join(path_spans, ["ip", "bucket"])
-             .where((F.col("hi") >= F.col("a")) & (F.col("lo") <= F.col("b")))
-             .groupBy(*key).agg(F.countDistinct("path").alias("prior_paths"),
-                                F.max(F.col("path") == bait_path).alias("saw_bait")))
-    per_point = counts.join(paths, key, "full")
-    out = inc.join(per_point, (inc["src_ip"] == per_point["ip"]) & (inc["timestamp"] == per_point["ts"]),
-                   "left")
-    return out.select(
-        "timestamp", "src_ip", "token",
-        F.coalesce(F.col("prior_requests"), F.lit(0)).cast("bigint").alias("prior_requests"),
-        F.coalesce(F.col("prior_paths"), F.lit(0)).cast("bigint").alias("prior_paths"),
-        F.coalesce(F.col("saw_bait"), F.lit(False)).alias("saw_bait"))
+    window = window_hours * 3_600_000_000
+    shared_dir(spark)
+    # Incidents and the requests of their sources are stored, as several steps below need them.
+    inc = (d.incidents_kept().select("timestamp", "src_ip", "token")
+           .where(F.col("timestamp").isNotNull()).checkpoint())
+    points = inc.select(F.col("src_ip").alias("ip"), F.unix_micros("timestamp").alias("at")).distinct()
+    http = d.http_kept().where(F.col("datetime").isNotNull()).join(
+        points.select("ip").distinct(), F.col("clientIP") == F.col("ip"), "left_semi")
+    requests = (distinct_records(http, HTTP_KEY)
+                .groupBy(F.col("clientIP").alias("ip"), F.col("clientRequestPath").alias("path"),
+                         F.unix_micros("datetime").alias("at"))
+                .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    none = F.lit(0)
+    changes = (requests.select("ip", "at", F.col("n").alias("requests"), none.alias("paths"), none.alias("bait"))
+               .unionByName(requests.select("ip", (F.col("at") + window + 1).alias("at"),
+                                            (-F.col("n")).alias("requests"), none.alias("paths"),
+                                            none.alias("bait")))
+               .unionByName(_paths_in_reach(requests, window, bait_path))
+               .withColumn("asked", F.lit(False))
+               .unionByName(points.select("ip", "at", none.alias("requests"), none.alias("paths"),
+                                          none.alias("bait"), F.lit(True).alias("asked"))))
+    counts = ["requests", "paths", "bait"]
+    moments = (changes.groupBy("ip", F.floor(F.col("at") / 3_600_000_000).alias("hour"), "at")
+               .agg(*[F.sum(c).alias(c) for c in counts], F.max("asked").alias("asked")))
+    earlier = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (moments.groupBy("ip", "hour").agg(*[F.sum(c).alias(c) for c in counts])
+              .select("ip", "hour", *[F.coalesce(F.sum(c).over(earlier), none).alias(f"{c}_before")
+                                      for c in counts]))
+    within = Window.partitionBy("ip", "hour").orderBy("at")
+    answers = (moments.select("ip", "hour", "at", "asked", *[F.sum(c).over(within).alias(c) for c in counts])
+               .where("asked").join(before, ["ip", "hour"])
+               .select("ip", "at", *[(F.col(c) + F.col(f"{c}_before")).alias(c) for c in counts]))
+    return (inc.join(answers, (inc["src_ip"] == answers["ip"])
+                     & (F.unix_micros(inc["timestamp"]) == answers["at"]))
+            .select("timestamp", "src_ip", "token", F.col("requests").alias("prior_requests"),
+                    F.col("paths").alias("prior_paths"), (F.col("bait") > 0).alias("saw_bait")))
 
 
 def shared_path_clusters(spark: SparkSession, root: str,
