@@ -1,11 +1,15 @@
 """Command line: run the ingest, a report, a backfill or a scrub.
 
     python -m honeylake ingest  --tables DIR --out DIR [--run-id ID]
-    python -m honeylake report  NAME --tables DIR [--out DIR]
+    python -m honeylake ingest-files --http DIR --firewall DIR --incidents DIR --countries FILE
+                                     --feed NAME=FILE ... [--exclude LIST] --out DIR
+    python -m honeylake report  NAME (--tables DIR | --published DIR) [--out DIR]
+                                [--token TOKEN] [--bait-path PATH] [--min-entropy BITS]
     python -m honeylake backfill --tables DIR --archive DIR --run-dir DIR [--now ISO]
     python -m honeylake scrub   --tables DIR --archive DIR --run-dir DIR [--log http]
 
-Reports print their rows, or write them as Parquet with ``--out``.
+Reports print their rows, or write them as Parquet with ``--out``. ``--published``
+reads what an ingest wrote to that folder instead of curating the raw tables again.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from honeylake.plans import (activity, approx, classifier, curate, ingest, inves
                              members, threat_reports, traffic)
 from honeylake.schemas import FIREWALL_SCHEMA, HTTP_SCHEMA
 from honeylake.session import build_session
+from honeylake.sources.files import RawInputs
 from honeylake.sources.tables import LogTables
 
 REPORTS = {
@@ -68,8 +73,22 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--run-id")
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(REPORTS))
-    p.add_argument("--tables", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--published")
     p.add_argument("--out")
+    p.add_argument("--token")
+    p.add_argument("--bait-path")
+    p.add_argument("--min-entropy", type=float)
+    p = sub.add_parser("ingest-files")
+    for name in ("http", "firewall", "incidents", "countries", "out"):
+        p.add_argument(f"--{name}", required=True)
+    p.add_argument("--feed", action="append", required=True, metavar="NAME=FILE")
+    p.add_argument("--exclude", default="", help="comma-separated addresses")
+    p.add_argument("--framing", choices=["array", "lines"], default="array")
+    p.add_argument("--incident-framing", choices=["array", "lines"], default="array")
+    p.add_argument("--pattern", default="*.json", help="names of the log files")
+    p.add_argument("--run-id")
     for name in ("backfill", "scrub"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
@@ -85,11 +104,19 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         ingest.run_ingest(spark, args.tables, args.out, args.run_id).show()
     elif args.command == "report":
-        df = REPORTS[args.name](spark, args.tables)
+        source = ingest.CuratedRun(spark, args.published) if args.published else args.tables
+        given = {k: getattr(args, k) for k in ("token", "bait_path", "min_entropy")
+                 if getattr(args, k) is not None}
+        df = REPORTS[args.name](spark, source, **given)
         if args.out:
             df.write.parquet(args.out)
         else:
             df.show(50, truncate=False)
+    elif args.command == "ingest-files":
+        inputs = RawInputs(spark, args.firewall, args.http, args.incidents, args.countries,
+                           dict(f.split("=", 1) for f in args.feed), args.exclude, args.framing,
+                           args.incident_framing, args.pattern)
+        ingest.ingest_files(inputs, args.out, args.run_id).show()
     elif args.command == "backfill":
         now = (datetime.fromisoformat(args.now) if args.now else datetime.now(timezone.utc))
         if now.tzinfo is None:

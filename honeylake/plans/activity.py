@@ -10,7 +10,7 @@ from honeylake.operators.exclusion import is_excluded
 from honeylake.operators.incidents import flatten_incidents
 from honeylake.operators.networks import smallest_networks
 from honeylake.operators.threat import with_threat
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import deployment
 from honeylake.plans.sql_common import EXCLUDED_CTE, FIREWALL_KEY_SQL, HTTP_KEY_SQL
 
 SESSION_GAP_MINUTES = 30
@@ -47,7 +47,7 @@ def split_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
 def client_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits of every client address with length, breadth and threat score,
     to tell scans from browsing."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     requests = d.http_rows(payload=False).where(F.col("datetime").isNotNull())
     return with_threat(split_sessions(requests), d.http_scores, "clientIP").select(
         "clientIP", "session_start", "session_end", "requests", "zones", "paths", "threat_score")
@@ -61,7 +61,7 @@ def path_probe_sequences(spark: SparkSession, root: str,
     Repeated deliveries cannot change a path's first request, so the requests
     need no de-duplication.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     attackers = (d.incidents_kept().groupBy("src_ip").agg(F.min("timestamp").alias("first_incident"))
                  .where(F.col("first_incident").isNotNull()))
     before = F.col("first_incident") - F.expr(f"INTERVAL {int(window_hours)} HOURS")
@@ -79,7 +79,7 @@ def path_probe_sequences(spark: SparkSession, root: str,
 def firewall_spikes(spark: SparkSession, root: str, factor: int = SPIKE_FACTOR) -> DataFrame:
     """Firewall events per site and hour next to the median of the same hour on
     the seven days before, marking bursts."""
-    rows = Deployment(spark, root).firewall_rows(payload=False).where(F.col("datetime").isNotNull())
+    rows = deployment(spark, root).firewall_rows(payload=False).where(F.col("datetime").isNotNull())
     hours = (rows.groupBy("zone", F.date_trunc("hour", "datetime").alias("hour"))
              .agg(F.count(F.lit(1)).alias("events"))
              .withColumn("day", F.datediff("hour", F.lit("1970-01-01"))))
@@ -98,7 +98,7 @@ def firewall_spikes(spark: SparkSession, root: str, factor: int = SPIKE_FACTOR)
 def firewall_blocklist(spark: SparkSession, root: str) -> DataFrame:
     """All flagged addresses as the shortest exact list of networks, for an edge
     firewall whose lists hold few entries."""
-    return smallest_networks(Deployment(spark, root).scores.where(F.col("threat_score") > 0))
+    return smallest_networks(deployment(spark, root).scores.where(F.col("threat_score") > 0))
 
 
 def _account(records: DataFrame, excluded: DataFrame, ip_col: str, log: str, zone: Column,
@@ -121,7 +121,7 @@ def _account(records: DataFrame, excluded: DataFrame, ip_col: str, log: str, zon
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Where every delivered record went, per log, site and day: curated, excluded,
     without address or dropped as a repeat."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     parts = []
     for log, table, key in (("http", d.t.http, schemas.HTTP_KEY),
                             ("firewall", d.t.firewall, schemas.FIREWALL_KEY)):

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from honeylake.plans.curate import Deployment
+from honeylake import schemas
+from honeylake.plans.curate import deployment
 
 DISTINCT_RSD = 0.01
 TOP_K_TRACKED = 10000
@@ -28,12 +29,12 @@ def approx_unique_ips(rows: DataFrame, unit: str, alias: str,
 
 def approx_http_unique_ips_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per UTC day of HTTP traffic."""
-    return approx_unique_ips(Deployment(spark, root).http_kept(), "day", "day")
+    return approx_unique_ips(deployment(spark, root).http_kept(), "day", "day")
 
 
 def approx_waf_unique_ips_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per UTC hour of firewall events."""
-    return approx_unique_ips(Deployment(spark, root).firewall_kept(), "hour", "hour")
+    return approx_unique_ips(deployment(spark, root).firewall_kept(), "hour", "hour")
 
 
 def approx_top_values(rows: DataFrame, column: str, alias: str, k: int = 10,
@@ -47,6 +48,10 @@ def approx_top_values(rows: DataFrame, column: str, alias: str, k: int = 10,
 
 def approx_top_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Approximate k most requested HTTP paths, without the site root."""
-    rows = Deployment(spark, root).http_rows(payload=False)
+    rows = deployment(spark, root).http_kept()
     rows = rows.where(F.col("clientRequestPath").isNotNull() & (F.col("clientRequestPath") != "/"))
+    # Copies of a record meet by a 64-bit hash of its key, so its long texts are not shuffled.
+    # The hash skips NULLs, hence the flags.
+    key = F.xxhash64(*schemas.HTTP_KEY, *[F.isnull(c) for c in schemas.HTTP_KEY])
+    rows = rows.select("clientRequestPath", key.alias("record")).distinct()
     return approx_top_values(rows, "clientRequestPath", "path", k)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeylake.functions.useragent import browser, device
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import Deployment, deployment
 from honeylake.session import shared_dir
 
 FEATURES = ["log_requests", "log_firewall", "distinct_paths_ratio", "error_share", "tor_share",
@@ -65,7 +65,7 @@ def flagged_ip_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Per address: score label, predicted probability, prediction, split and
     held-out accuracy; ``missed_by_feeds`` marks predicted-positive addresses
     no source names."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     shared_dir(spark)
     # The optimizer passes over the features many times; checkpointing them
     # to the shared folder computes the log aggregates once.

@@ -107,6 +107,16 @@ class Deployment:
             out = with_agent_labels(out)
         return out
 
+    def with_country_names(self, rows: DataFrame) -> DataFrame:
+        """Add ``country_name`` unless the rows carry it already."""
+        return rows if "country_name" in rows.columns else with_country(
+            rows, self.countries, "clientCountryName")
+
+    def with_http_scores(self, rows: DataFrame) -> DataFrame:
+        """Add score and labels of HTTP clients unless the rows carry them already."""
+        return rows if "threat_score" in rows.columns else with_threat(
+            rows, self.http_scores, "clientIP")
+
     def curated_http(self, scores: DataFrame | None = None) -> DataFrame:
         return finish_events(self.enrich(self.http_rows(), scores=scores if scores is not None else self.http_scores), schemas.HTTP_COLUMNS)
 
@@ -136,6 +146,11 @@ class Deployment:
         return out.select(*schemas.CURATED_INCIDENT_COLUMNS)
 
 
+def deployment(spark: SparkSession, source: str | Deployment) -> Deployment:
+    """The deployment a report reads: a folder of raw tables, or one that is open already."""
+    return source if isinstance(source, Deployment) else Deployment(spark, source)
+
+
 def finish_events(enriched: DataFrame, raw_columns: list[str]) -> DataFrame:
     """Curated column order: raw columns, then the appended ones."""
     return enriched.withColumn("event_date", F.to_date("datetime")).select(

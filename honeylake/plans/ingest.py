@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeylake.plans.curate import Deployment, newest_first
-from honeylake.session import new_work_path
+from honeylake.session import ensure_utc, new_work_path
+from honeylake.sources.files import RawInputs
 
 TABLES = ("firewall", "http", "incidents")
 
@@ -36,6 +37,7 @@ def ingest(d: Deployment, out_root: str, run_id: str | None = None) -> str:
     # table also cuts the lineage, so each write re-reads only its own log.
     d.scores.write.mode("overwrite").parquet(f"{run_dir}/threat_scores")
     scores = spark.read.parquet(f"{run_dir}/threat_scores")
+    d.countries.write.parquet(f"{run_dir}/countries")
     (d.curated_firewall(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{run_dir}/firewall"))
     (d.curated_http(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
@@ -61,6 +63,64 @@ def load_curated(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{run_dir}/{name}") for name in TABLES}
 
 
+class CuratedRun(Deployment):
+    """The newest published run, for reports that should not curate the raw logs again.
+
+    Reports take it in place of a folder of raw tables and give the same rows.
+    Those on raw deliveries or feed entries still need the raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str):
+        ensure_utc(spark)
+        self.spark = spark
+        self.root = latest_run(spark, out_root)
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    @property
+    def t(self):
+        raise ValueError("this report needs the raw tables, not a published run")
+
+    @property
+    def countries(self) -> DataFrame:
+        return self._stored("countries")
+
+    @property
+    def scores(self) -> DataFrame:
+        return self._stored("threat_scores")
+
+    http_scores = scores
+
+    def scores_of(self, rows: DataFrame, ip_col: str) -> DataFrame:
+        return self.scores
+
+    def http_kept(self) -> DataFrame:
+        return self._stored("http")
+
+    def firewall_kept(self) -> DataFrame:
+        return self._stored("firewall")
+
+    def http_rows(self, payload: bool = True) -> DataFrame:
+        return self.http_kept()
+
+    def firewall_rows(self, payload: bool = True) -> DataFrame:
+        return self.firewall_kept()
+
+    def incidents_kept(self) -> DataFrame:
+        return self._stored("incidents")
+
+    def curated_http(self, scores: DataFrame | None = None) -> DataFrame:
+        return self.http_kept()
+
+    def curated_firewall(self, scores: DataFrame | None = None) -> DataFrame:
+        return self.firewall_kept()
+
+    def curated_incidents(self, scores: DataFrame | None = None, threat: bool = True,
+                          country: bool = True) -> DataFrame:
+        return self.incidents_kept()
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name in TABLES:
@@ -79,3 +139,16 @@ def run_ingest(spark: SparkSession, root: str, out_root: str | None = None,
     out_root = out_root or new_work_path(spark, "curated")
     ingest(Deployment(spark, root), out_root, run_id)
     return table_counts(load_curated(spark, out_root))
+
+
+def ingest_files(inputs: RawInputs, out_root: str, run_id: str | None = None) -> DataFrame:
+    """Build the curated tables straight from raw files.
+
+    One row per log: complete records read (repeats counted) and curated rows.
+    Records that break off or are not JSON are left out.
+    """
+    spark = inputs.spark
+    ingest(Deployment(spark, "", inputs), out_root, run_id)
+    raw = table_counts({name: getattr(inputs, name) for name in TABLES})
+    return (raw.withColumnRenamed("row_count", "raw_records")
+            .join(table_counts(load_curated(spark, out_root)), "table_name"))

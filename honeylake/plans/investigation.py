@@ -9,7 +9,7 @@ from honeylake.functions.useragent import ua_columns
 from honeylake.operators.dedup import distinct_records
 from honeylake.operators.graph import connected_components
 from honeylake.operators.threat import labels_of, match_cidr_feeds, match_ip_feeds, with_threat
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import deployment
 from honeylake.plans.members import BAIT_PATH, MIN_ENTROPY, high_entropy_paths
 from honeylake.plans.sql_common import EXCLUDED_CTE, ua_sql
 from honeylake.schemas import ADDRESS_FEEDS, HTTP_KEY, SOURCE_LABELS
@@ -33,7 +33,7 @@ def classify_user_agents(spark: SparkSession, root: str) -> DataFrame:
 
 def ip_feed_matches(spark: SparkSession, root: str) -> DataFrame:
     """(clientIP, feed) for observed addresses listed by an address feed."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     return match_ip_feeds(d.universe, d.t.feeds)
 
 
@@ -52,7 +52,7 @@ def ip_profile(spark: SparkSession, root: str) -> DataFrame:
     The three logs are unioned and grouped once by address, instead of
     joining three per-log aggregates.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     none = F.lit(None).cast("string")
     h = d.http_rows(payload=False).select(
         "clientIP", F.col("datetime").alias("t"), F.lit(1).alias("h"), F.lit(0).alias("f"),
@@ -87,7 +87,7 @@ def zone_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     HTTP rows are reduced to one row per (site, day, address) before the
     score join, which also makes the distinct-client count a plain count.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     h = d.http_rows(payload=False).where(F.col("datetime").isNotNull())
     per_ip = h.groupBy("zone", F.to_date("datetime").alias("day"), "clientIP").agg(
         F.count(F.lit(1)).alias("n"),
@@ -112,7 +112,7 @@ def zone_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def tor_share_by_zone_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per site and UTC hour: curated HTTP requests, those from Tor exits and
     their share, to spot Tor-driven bursts."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     rows = d.http_rows(payload=False).where(F.col("datetime").isNotNull())
     out = rows.groupBy("zone", F.date_trunc("hour", "datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -132,7 +132,7 @@ def _per_label_rows(aggregated: DataFrame, fields: list[str]) -> DataFrame:
 def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per threat source: matched addresses, addresses it alone flags, and
     their curated HTTP and firewall rows (always seven rows)."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     http_n = d.http_rows(payload=False).groupBy("clientIP").agg(F.count(F.lit(1)).alias("nh"))
     fw_n = d.firewall_rows(payload=False).groupBy("clientIP").agg(F.count(F.lit(1)).alias("nf"))
     flagged = (d.scores.where(F.col("threat_score") > 0)
@@ -159,7 +159,7 @@ def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
     Counted with one conditional count per pair in a single pass; no
     per-address pairs are generated.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     flagged = d.scores.where(F.col("threat_score") > 1).withColumn(
         "labels", labels_of(F.col("matched_feeds")))
     pairs = [(a, b) for i, a in enumerate(SOURCE_LABELS) for b in SOURCE_LABELS[i + 1:]]
@@ -205,7 +205,7 @@ def incident_prior_requests(spark: SparkSession, root: str,
     """
     if window_hours < 1:
         raise ValueError("window_hours must be at least 1")
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     window = window_hours * 3_600_000_000
     shared_dir(spark)
     # Incidents and the requests of their sources are stored, as several steps below need them.
@@ -248,7 +248,7 @@ def shared_path_clusters(spark: SparkSession, root: str,
                          min_entropy: float = MIN_ENTROPY) -> DataFrame:
     """Addresses linked (directly or through others) by requesting the same
     random-looking path shared by several clients; one row per address."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     kept = d.http_kept()
     paths = high_entropy_paths(kept, min_entropy).select("clientRequestPath")
     edges = (kept.join(paths, "clientRequestPath")

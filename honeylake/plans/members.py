@@ -11,7 +11,7 @@ from honeylake.functions.masking import mask_address
 from honeylake.functions.timefmt import render
 from honeylake.operators.aggregates import span_aggregates, span_columns
 from honeylake.operators.threat import with_threat
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import deployment
 from honeylake.plans.threat_reports import (incident_spans_by_token,
                                             select_token)
 from honeylake.sources.tables import LogTables
@@ -35,7 +35,7 @@ def members_attackers(spark: SparkSession, root: str) -> DataFrame:
     labels are constant per address, so choosing before the join does not
     change which incident wins.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     inc = d.curated_incidents(threat=False)
     order = [F.desc_nulls_last("timestamp")] + [
         F.asc_nulls_last(c) for c in ATTACKER_COLUMNS if c not in
@@ -51,7 +51,7 @@ def members_attackers(spark: SparkSession, root: str) -> DataFrame:
 
 def members_incidents_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every honeytoken's incident type and activity span, earliest first."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     spans = incident_spans_by_token(d.curated_incidents(threat=False, country=False))
     return spans.orderBy(F.asc_nulls_last("first_seen"), F.asc_nulls_last("incident_type"),
                          F.asc_nulls_last("last_seen"), F.asc_nulls_last("active_duration"))
@@ -89,7 +89,7 @@ def attack_chains(incidents: DataFrame, http_kept: DataFrame, keys: list[str],
 def members_attack_chain(spark: SparkSession, root: str, token: str | None = None,
                          bait_path: str = BAIT_PATH) -> DataFrame:
     """Attack chain of one honeytoken (default: the most attacked) per masked attacker."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     inc = select_token(d.curated_incidents(threat=False, country=False), token)
     return attack_chains(inc, d.http_kept(), ["attacker"], bait_path).orderBy(
         F.asc_nulls_last("first_seen"), F.asc("attacker"))
@@ -98,7 +98,7 @@ def members_attack_chain(spark: SparkSession, root: str, token: str | None = Non
 def members_attack_chains(spark: SparkSession, root: str,
                           bait_path: str = BAIT_PATH) -> DataFrame:
     """Attack chain per honeytoken and masked attacker, for every token at once."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     inc = d.curated_incidents(threat=False, country=False)
     return attack_chains(inc, d.http_kept(), ["token", "attacker"], bait_path).orderBy(
         "token", F.asc_nulls_last("first_seen"), F.asc("attacker"))
@@ -137,7 +137,7 @@ def members_high_entropy(spark: SparkSession, root: str,
     Every aggregate here is a set or an extreme, so repeated deliveries
     cannot change it and the rows are not de-duplicated first.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     kept = d.http_kept()
     paths = high_entropy_paths(kept, min_entropy)
     rows = kept.join(paths, "clientRequestPath")

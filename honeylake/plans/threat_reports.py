@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from honeylake.functions.timefmt import render
 from honeylake.functions.useragent import UNKNOWN, ua_columns
 from honeylake.operators.aggregates import incident_type, span_aggregates, span_columns
-from honeylake.operators.countries import with_country
-from honeylake.operators.threat import with_threat
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import deployment
 
 PUBLIC_ROWS = 10
 
@@ -41,7 +39,7 @@ def incident_spans_by_token(incidents: DataFrame) -> DataFrame:
 
 def threat_incidents_summary(spark: SparkSession, root: str, k: int = PUBLIC_ROWS) -> DataFrame:
     """The k earliest honeytokens with incident type and activity span."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     spans = incident_spans_by_token(d.curated_incidents(threat=False, country=False))
     return spans.orderBy(F.asc_nulls_last("first_seen"), F.asc_nulls_last("incident_type"),
                          F.asc_nulls_last("last_seen"),
@@ -51,7 +49,7 @@ def threat_incidents_summary(spark: SparkSession, root: str, k: int = PUBLIC_ROW
 def threat_incident_details(spark: SparkSession, root: str, token: str | None = None,
                             k: int = PUBLIC_ROWS) -> DataFrame:
     """Activity span per source address, country, city and network of one token."""
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     inc = select_token(d.curated_incidents(threat=False), token)
     cols = ["first_seen", "last_seen", "active_duration", "country", "city", "asn_name"]
     spans = (inc.groupBy("src_ip", "country", "city", "asn_name")
@@ -67,11 +65,11 @@ def threat_consensus_indicators(spark: SparkSession, root: str,
     Requests are first reduced to counts per (address, country code), so the
     score and country joins see one row per pair instead of one per request.
     """
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     pairs = (d.http_rows(payload=False).groupBy("clientIP", "clientCountryName")
              .agg(F.count(F.lit(1)).alias("n")))
-    flagged = with_threat(pairs, d.http_scores, "clientIP").where(F.col("threat_score") > 0)
-    named = with_country(flagged, d.countries, "clientCountryName")
+    flagged = d.with_http_scores(pairs).where(F.col("threat_score") > 0)
+    named = d.with_country_names(flagged)
     groups = (named.groupBy("threat_score", "matched_feeds", F.col("country_name").alias("country"))
               .agg(F.sum("n").cast("bigint").alias("hits")))
     return (groups.orderBy(F.desc("threat_score"), F.desc("hits"), F.asc_nulls_last("matched_feeds"),
@@ -82,10 +80,9 @@ def threat_consensus_indicators(spark: SparkSession, root: str,
 def threat_suspicious_requests(spark: SparkSession, root: str,
                                k: int = PUBLIC_ROWS) -> DataFrame:
     """The k highest-scoring flagged HTTP requests."""
-    d = Deployment(spark, root)
-    rows = with_threat(d.http_rows(payload=False), d.http_scores, "clientIP").where(
-        F.col("threat_score") > 0)
-    rows = with_country(rows, d.countries, "clientCountryName")
+    d = deployment(spark, root)
+    rows = d.with_http_scores(d.http_rows(payload=False)).where(F.col("threat_score") > 0)
+    rows = d.with_country_names(rows)
     out = rows.select(render(F.col("datetime")).alias("datetime"),
                       F.col("clientRequestPath").alias("path"),
                       F.col("clientRequestQuery").alias("query"),
@@ -97,12 +94,12 @@ def threat_suspicious_requests(spark: SparkSession, root: str,
 
 def threat_unknown_ua(spark: SparkSession, root: str, k: int = PUBLIC_ROWS) -> DataFrame:
     """HTTP requests whose agent has an unknown browser, OS or device label."""
-    d = Deployment(spark, root)
-    labels = ua_columns(F.col("userAgent"))
-    rows = d.http_rows(payload=False).select(F.col("userAgent").alias("user_agent"),
-                                             labels["uaBrowser"].alias("browser"),
-                                             labels["uaOS"].alias("operating_system"),
-                                             labels["uaDevice"].alias("device_type"))
+    d = deployment(spark, root)
+    rows = d.http_rows(payload=False)
+    if "uaBrowser" not in rows.columns:
+        rows = rows.withColumns(ua_columns(F.col("userAgent")))
+    rows = rows.select(F.col("userAgent").alias("user_agent"), F.col("uaBrowser").alias("browser"),
+                       F.col("uaOS").alias("operating_system"), F.col("uaDevice").alias("device_type"))
     b, o, v = (F.col("browser") == UNKNOWN, F.col("operating_system") == UNKNOWN,
                F.col("device_type") == UNKNOWN)
     rows = rows.where(b | o | v).withColumn(

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from honeylake.functions.useragent import browser, device, operating_system
 from honeylake.operators.aggregates import bottom_k, by_total, count_by, top_k, unique_ips
-from honeylake.operators.countries import with_country
-from honeylake.plans.curate import Deployment
+from honeylake.plans.curate import Deployment, deployment
 from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, FIREWALL_KEY_SQL, HTTP_KEY_SQL,
                                         curated_cte, ua_sql)
 
@@ -75,8 +74,8 @@ def curated_rows_for(d: Deployment, log: str, column: str) -> DataFrame:
     """Curated rows (one per record key) with only the derived column needed."""
     rows = d.http_rows(payload=False) if log == "http" else d.firewall_rows(payload=False)
     if column == "country_name":
-        rows = with_country(rows, d.countries, "clientCountryName")
-    elif column in _AGENT_LABELS:
+        rows = d.with_country_names(rows)
+    elif column not in rows.columns and column in _AGENT_LABELS:
         rows = rows.withColumn(column, _AGENT_LABELS[column](F.col("userAgent")))
     return rows
 
@@ -94,11 +93,11 @@ def count_report(d: Deployment, spec: CountReport, k: int = 10) -> DataFrame:
 
 
 def run_count_report(spark: SparkSession, root: str, name: str, k: int = 10) -> DataFrame:
-    return count_report(Deployment(spark, root), COUNT_REPORTS[name], k)
+    return count_report(deployment(spark, root), COUNT_REPORTS[name], k)
 
 
 def unique_ips_report(spark: SparkSession, root: str, log: str, unit: str) -> DataFrame:
-    d = Deployment(spark, root)
+    d = deployment(spark, root)
     kept = d.http_kept() if log == "http" else d.firewall_kept()
     return unique_ips(kept, unit, unit)
 

@@ -36,17 +36,17 @@ def empty_partitions(partitions: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, root: str) -> None:
     """Replace exactly the partitions present in ``lines``.
 
-    Lines are clustered by partition first, so each partition is written by
-    one task as one file, like the archive file it stands for.
+    Lines are clustered by partition first, so a small partition is one file;
+    Spark splits a large one over several tasks.
     """
-    (lines.repartition(*ARCHIVE_PARTITIONS)
+    (lines.hint("rebalance", *ARCHIVE_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*ARCHIVE_PARTITIONS).text(root))
 
 
 def import_archive(records: DataFrame, root: str, columns: list[str]) -> None:
     """Create a new archive at ``root`` from records (fails if it exists)."""
-    (archive_lines(records, columns).repartition(*ARCHIVE_PARTITIONS)
+    (archive_lines(records, columns).hint("rebalance", *ARCHIVE_PARTITIONS)
      .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).text(root))
 
 

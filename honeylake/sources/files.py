@@ -39,18 +39,22 @@ def _typed_column(df: DataFrame, f: StructField):
 
 
 def read_json_records(spark: SparkSession, root: str, schema: StructType,
-                      framing: str = "array") -> DataFrame:
-    """Every ``*.json`` file under ``root`` at any depth, one row per record."""
+                      framing: str = "array", pattern: str = "*.json") -> DataFrame:
+    """Every file under ``root`` whose name fits ``pattern``, at any depth, one row per record.
+
+    A file (``array``) or line (``lines``) that is not complete JSON adds no row.
+    """
     if framing not in ("array", "lines"):
         raise ValueError("framing must be 'array' or 'lines'")
     reader = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.json").option("multiLine", framing == "array")
-              .option("mode", "PERMISSIVE"))
+              .option("pathGlobFilter", pattern).option("multiLine", framing == "array")
+              .option("mode", "DROPMALFORMED"))
     return reader.json(root)
 
 
 def read_event_logs(spark: SparkSession, root: str, kind: str, framing: str = "array",
-                    with_file: bool = True, infer: bool = False) -> DataFrame:
+                    with_file: bool = True, infer: bool = False,
+                    pattern: str = "*.json") -> DataFrame:
     """Raw firewall or HTTP records under ``root`` with their typed schema.
 
     ``source_file`` is the file's path relative to ``root`` when it is not in
@@ -63,7 +67,7 @@ def read_event_logs(spark: SparkSession, root: str, kind: str, framing: str = "a
     schema = schemas.FIREWALL_SCHEMA if kind == "firewall" else schemas.HTTP_SCHEMA
     extra = []
     if infer:
-        found = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        found = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
                  .option("multiLine", framing == "array").option("primitivesAsString", "true")
                  .json(root).schema)
         known = {f.name for f in schema.fields}
@@ -73,7 +77,7 @@ def read_event_logs(spark: SparkSession, root: str, kind: str, framing: str = "a
                           + [StructField(n, StringType()) for n in extra])
     else:
         text = _text_schema(schema)
-    raw = read_json_records(spark, root, text, framing)
+    raw = read_json_records(spark, root, text, framing, pattern)
     if with_file:
         base = root.rstrip("/").split("://")[-1] + "/"
         rel = F.substring_index(F.col("_metadata.file_path"), base, -1)
@@ -81,18 +85,19 @@ def read_event_logs(spark: SparkSession, root: str, kind: str, framing: str = "a
     return raw.select(*[_typed_column(raw, f) for f in schema.fields], *extra)
 
 
-def read_incidents(spark: SparkSession, root: str, framing: str = "array") -> DataFrame:
+def read_incidents(spark: SparkSession, root: str, framing: str = "array",
+                   pattern: str = "*.json") -> DataFrame:
     """Raw honeytoken alerts; the nested details stay JSON text."""
     ensure_utc(spark)
     schema = _text_schema(schemas.INCIDENT_SCHEMA)
-    raw = read_json_records(spark, root, schema, framing)
+    raw = read_json_records(spark, root, schema, framing, pattern)
     return conform(raw.withColumn("is_tor_relay", F.col("is_tor_relay").try_cast("boolean")),
                    schemas.INCIDENT_SCHEMA)
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:
     """The headered country CSV as text columns (Code, Name)."""
-    return (spark.read.option("header", "true")
+    return (spark.read.option("header", "true").option("escape", '"')
             .schema("Code string, Name string").csv(path))
 
 
@@ -122,6 +127,7 @@ class RawInputs:
     exclusions_text: str = ""
     framing: str = "array"
     incident_framing: str = "array"
+    pattern: str = "*.json"
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name, make):
@@ -132,17 +138,17 @@ class RawInputs:
     @property
     def firewall(self) -> DataFrame:
         return self._get("fw", lambda: read_event_logs(self.spark, self.firewall_root, "firewall",
-                                                       self.framing))
+                                                       self.framing, pattern=self.pattern))
 
     @property
     def http(self) -> DataFrame:
         return self._get("http", lambda: read_event_logs(self.spark, self.http_root, "http",
-                                                         self.framing))
+                                                         self.framing, pattern=self.pattern))
 
     @property
     def incidents(self) -> DataFrame:
         return self._get("inc", lambda: read_incidents(self.spark, self.incident_root,
-                                                       self.incident_framing))
+                                                       self.incident_framing, self.pattern))
 
     @property
     def countries(self) -> DataFrame:
