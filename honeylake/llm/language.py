@@ -31,12 +31,20 @@ BINS = 1 << 16
 PENALTY = 2.0
 EM_ROUNDS = 12
 
-# Bytes of letters: a-z for both cases, and every byte of a multi-byte character.
+# Whatever is no letter, and the combining marks that do not follow one.
+_NO_LETTERS = r"(?:^|[^\p{L}\p{M}])[^\p{L}]*"
+# Bytes of letters: a-z for both cases, and every byte of a multi-byte character, since
+# only letters and their marks are left of those.
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
 
 
+def _letters(text: Column) -> Column:
+    """The text with a space for everything between its letters."""
+    return F.regexp_replace(text, _NO_LETTERS, " ")
+
+
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bins of the trigrams of all letter runs (with a space around), the first
     trigram of each run, and the first run of each row."""
@@ -77,7 +85,7 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     Reads (text, lang). Tasks count trigrams for the languages they meet; the sums
     that reach the driver have ``BINS`` numbers per language, whatever the corpus.
     """
-    parts = (labelled.where("lang is not null and text is not null").select("lang", "text")
+    parts = (labelled.where("lang is not null and text is not null").select("lang", _letters(F.col("text")).alias("text"))
              .mapInArrow(_count, "lang string, counts array<long>"))
     summed = (parts.select("lang", F.posexplode("counts").alias("bin", "n")).where("n > 0")
               .groupBy("lang", "bin").agg(F.sum("n").alias("n"))
@@ -158,7 +166,7 @@ def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray) ->
                      ("lang_pred", pa.string()), ("score", pa.float64()),
                      ("langs", pa.map_(pa.string(), pa.float64()))])
     kind = "long" if key.typeName() == "long" else "string"
-    rows = docs.select(F.col("doc_id").cast(kind).alias("doc_id"), "text")
+    rows = docs.select(F.col("doc_id").cast(kind).alias("doc_id"), _letters(F.col("text")).alias("text"))
     return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, langs map<string,double>")
 
 
