@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from honeylake.session import shared_dir
+from honeylake.session import new_work_path, shared_dir
 
 # White space between words: the space and the controls from tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
@@ -40,6 +40,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Store a table with ``_row``, a key that tells even equal rows apart, and read it back."""
+    path = new_work_path(df.sparkSession, "rows")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_table(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join a per-group table on columns that may be null.
 

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from honeylake.llm.common import SPACES, bind, cut, join_table, words
+from honeylake.llm.common import SPACES, bind, cut, join_table, with_row_keys, words
 
 SEED = 17
 # Documents in one range of keys, on average.
@@ -65,20 +65,20 @@ def cycled_weights(sizes: DataFrame) -> DataFrame:
         F.array(*map(F.lit, WEIGHT_CYCLE)), turn % len(WEIGHT_CYCLE) + 1))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size and exponential key of every document."""
+def _sized(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, source, size and exponential key of every document, and the columns ``more``."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 11) + 0.5) / 2.0 ** 53
     measured = bind(words(F.col("text")), lambda w: F.struct(
         F.size(w).cast("long").alias("size"), quality_weight(w).alias("weight")))
-    return (docs.select("doc_id", "source", measured.alias("m"))
-            .select("doc_id", "source", "m.size", (-F.log(uniform) / F.col("m.weight")).alias("key")))
+    return (docs.select("doc_id", "source", measured.alias("m"), *more)
+            .select("doc_id", "source", "m.size", (-F.log(uniform) / F.col("m.weight")).alias("key"), *more))
 
 
-def mix_sources(sized: DataFrame, targets: DataFrame) -> DataFrame:
+def mix_sources(sized: DataFrame, targets: DataFrame, *more: str) -> DataFrame:
     """Add source_size, target and ``taken`` (words, repeats counted) to sized documents.
 
     ``sized`` has doc_id, source, size and key and should be stored; ``targets``
-    has source, source_size and target.
+    has source, source_size and target. The columns ``more`` stay and order equal keys.
     """
     ranges = max(1, math.ceil(sized.count() / RANGE_ROWS))
     rows = sized.withColumn("range", F.least(
@@ -87,7 +87,7 @@ def mix_sources(sized: DataFrame, targets: DataFrame) -> DataFrame:
     before = join_table(rows.groupBy("source", "range").agg(F.sum("size").alias("words")), targets, ["source"])
     before = before.select("source", "range", "source_size", "target",
                            F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    within = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+    within = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *more)
               .rowsBetween(Window.unboundedPreceding, -1))
     passes = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
@@ -95,14 +95,14 @@ def mix_sources(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return (join_table(rows, before, ["source", "range"])
             .withColumn("taken", (passes * F.col("size") + F.greatest(
                 F.lit(0), F.least(F.col("size"), rest - reached))).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", *more))
 
 
-def sample_mixture(docs: DataFrame) -> DataFrame:
+def sample_mixture(docs: DataFrame, *more: str) -> DataFrame:
     """How many words of each document the mix takes: see ``mix_sources``."""
-    sized = cut(_sized(docs))
+    sized = cut(_sized(docs, *more))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return mix_sources(sized, cut(source_targets(cycled_weights(sizes))))
+    return mix_sources(sized, cut(source_targets(cycled_weights(sizes))), *more)
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -115,12 +115,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
     The last copy of a document at the stop holds only its first words. Rows that
-    share a doc_id are taken together, by the sum of what the mix takes of them.
+    share a doc_id, or have none, are each taken as often as the mix says.
     """
-    amounts = (sample_mixture(docs).where("taken > 0").groupBy("doc_id")
-               .agg(F.max_by("taken", F.struct("taken", "size")).alias("taken"), F.max("size").alias("size")))
-    rows = docs.select(F.struct("*").alias("d"), F.col("doc_id").alias("_id"))
-    joined = rows.join(amounts, rows["_id"].eqNullSafe(amounts["doc_id"]))
+    rows = with_row_keys(docs)
+    amounts = sample_mixture(rows, "_row").where("taken > 0").select("_row", "taken", "size")
+    joined = rows.select("_row", F.struct(*docs.columns).alias("d")).join(amounts, "_row")
     copies = joined.select("d", "taken", "size", F.explode(F.sequence(
         F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")

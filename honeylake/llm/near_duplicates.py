@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from honeylake.llm.common import cut
+from honeylake.llm.common import cut, with_row_keys
 from honeylake.llm.spans import mixed, pieces, span_hashes, text_buffer, word_spans
 from honeylake.operators.graph import link_components
 
@@ -319,13 +319,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with all its columns.
+    """One row of each group, one with the smallest doc_id, with all its columns.
 
-    Rows that share that doc_id are one document and stay together.
+    Copies that share a doc_id or have none are rows like any other. Texts without
+    words are alike if they have the same doc_id.
     """
-    kept = (near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    rows = with_row_keys(docs)
+    # Rows stand in for documents here; those with a doc_id come first.
+    key = F.struct(F.col("doc_id").isNull().alias("lost"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
+    first = groups.where((F.col("n_shingles") > 0) & (F.col("doc_id.row") == F.col("component_id.row")))
+    wordless = groups.where("n_shingles = 0").groupBy("doc_id.id").agg(F.min("doc_id.row").alias("_row"))
+    kept = first.select(F.col("doc_id.row").alias("_row")).union(wordless.select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark, tables: str) -> DataFrame:
