@@ -1,6 +1,7 @@
 """Command line: run the ingest, a report, a backfill or a scrub.
 
     python -m honeylake ingest  --tables DIR --out DIR [--run-id ID]
+    python -m honeylake refresh --tables DIR --out DIR [--run-id ID]
     python -m honeylake ingest-files --http DIR --firewall DIR --incidents DIR --countries FILE
                                      --feed NAME=FILE ... [--exclude LIST] --out DIR
     python -m honeylake report  NAME (--tables DIR | --published DIR) [--out DIR]
@@ -8,7 +9,8 @@
     python -m honeylake backfill --tables DIR --archive DIR --run-dir DIR [--now ISO]
     python -m honeylake scrub   --tables DIR --archive DIR --run-dir DIR [--log http]
 
-Reports print their rows, or write them as Parquet with ``--out``. ``--published``
+``refresh`` adds the records in ``--tables``, those that arrived since the last run, to
+what an ingest published. Reports print their rows, or write them as Parquet with ``--out``. ``--published``
 reads what an ingest wrote to that folder instead of curating the raw tables again.
 """
 
@@ -19,7 +21,7 @@ from datetime import datetime, timezone
 
 from honeylake.operators.exclusion import excluded_addresses
 from honeylake.plans import (activity, approx, classifier, curate, ingest, investigation, maintenance,
-                             members, threat_reports, traffic)
+                             members, refresh, threat_reports, traffic)
 from honeylake.schemas import FIREWALL_SCHEMA, HTTP_SCHEMA
 from honeylake.session import build_session
 from honeylake.sources.files import RawInputs
@@ -67,10 +69,11 @@ REPORTS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="honeylake")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("ingest")
-    p.add_argument("--tables", required=True)
-    p.add_argument("--out", required=True)
-    p.add_argument("--run-id")
+    for name in ("ingest", "refresh"):
+        p = sub.add_parser(name)
+        p.add_argument("--tables", required=True)
+        p.add_argument("--out", required=True)
+        p.add_argument("--run-id")
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(REPORTS))
     source = p.add_mutually_exclusive_group(required=True)
@@ -103,6 +106,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "ingest":
         ingest.run_ingest(spark, args.tables, args.out, args.run_id).show()
+    elif args.command == "refresh":
+        refresh.refresh(curate.Deployment(spark, args.tables), args.out, args.run_id).show(1000)
     elif args.command == "report":
         source = ingest.CuratedRun(spark, args.published) if args.published else args.tables
         given = {k: getattr(args, k) for k in ("token", "bait_path", "min_entropy")

@@ -1,9 +1,8 @@
-"""The ingest job: rebuild the three curated tables from the raw inputs.
+"""The ingest job: rebuild the curated tables from the raw inputs.
 
-Write-audit-publish: every run writes into its own folder
-``<out>/runs/<run_id>-<random>/`` (threat scores once, then firewall and HTTP
-partitioned by event_date, then incidents newest first) and only then adds
-a marker with the time to ``<out>/_published/``. Readers take the run published
+Write-audit-publish: every run writes into folders of its own (threat scores once,
+then firewall and HTTP events by date, then incidents newest first) and only then
+publishes them in one step (``plans.published``). Readers take what was published
 last. No folder is written twice, so a stopped or failed run, also a rerun of a
 published id, leaves the previous tables readable.
 """
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeylake.plans.curate import Deployment, newest_first
+from honeylake.plans.published import Published, publish, write_events
 from honeylake.session import ensure_utc, new_work_path
 from honeylake.sources.files import RawInputs
 
@@ -32,35 +32,36 @@ def ingest(d: Deployment, out_root: str, run_id: str | None = None) -> str:
     """Run the ingest for one deployment; returns the published run folder."""
     spark = d.spark
     run_id = run_id or new_run_id()
-    run_dir = f"{out_root.rstrip('/')}/runs/{run_id}-{uuid.uuid4().hex[:8]}"
+    run_dir = new_run_dir(out_root, run_id)
+    run = run_dir.rsplit("/", 1)[-1]
     # Scores are computed once and shared by the three writes; the written
     # table also cuts the lineage, so each write re-reads only its own log.
     d.scores.write.mode("overwrite").parquet(f"{run_dir}/threat_scores")
     scores = spark.read.parquet(f"{run_dir}/threat_scores")
     d.countries.write.parquet(f"{run_dir}/countries")
-    (d.curated_firewall(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-     .parquet(f"{run_dir}/firewall"))
-    (d.curated_http(scores).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-     .parquet(f"{run_dir}/http"))
+    parts = {"firewall": write_events(d.curated_firewall(scores), out_root, "firewall", run),
+             "http": write_events(d.curated_http(scores), out_root, "http", run)}
     newest_first(d.curated_incidents(scores)).write.mode("overwrite").parquet(
         f"{run_dir}/incidents")
-    marker = spark.createDataFrame([(run_id, run_dir, datetime.now(timezone.utc))],
-                                   "run_id string, run_dir string, published_at timestamp")
-    marker.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_published")
+    publish(spark, out_root, run_id, run_dir,
+            {name: f"{run_dir}/{name}" for name in ("threat_scores", "countries", "incidents")}, parts)
     return run_dir
 
 
+def new_run_dir(out_root: str, run_id: str) -> str:
+    """A folder of its own for every run, also for one that repeats an id."""
+    return f"{out_root.rstrip('/')}/runs/{run_id}-{uuid.uuid4().hex[:8]}"
+
+
 def latest_run(spark: SparkSession, out_root: str) -> str:
     """Folder of the run published last."""
-    marks = spark.read.parquet(f"{out_root.rstrip('/')}/_published")
-    row = marks.agg(F.max_by("run_dir", "published_at").alias("d")).first()
-    return row["d"]
+    return max(Published(spark, out_root).marks.values(), key=lambda mark: mark.published_at).run_dir
 
 
 def load_curated(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The three curated tables of the newest published run, by name."""
-    run_dir = latest_run(spark, out_root)
-    return {name: spark.read.parquet(f"{run_dir}/{name}") for name in TABLES}
+    """The three curated tables as last published, by name."""
+    published = Published(spark, out_root)
+    return {name: published.table(name) for name in TABLES}
 
 
 class CuratedRun(Deployment):
@@ -73,10 +74,11 @@ class CuratedRun(Deployment):
     def __init__(self, spark: SparkSession, out_root: str):
         ensure_utc(spark)
         self.spark = spark
-        self.root = latest_run(spark, out_root)
+        self.root = out_root
+        self.published = Published(spark, out_root)
 
     def _stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return self.published.table(name)
 
     @property
     def t(self):

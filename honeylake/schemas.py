@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, StringType,
                                StructField, StructType, TimestampType)
 
 # The 13 fields shared by HTTP and firewall records; they are the HTTP
@@ -64,6 +64,10 @@ def _event_fields(names):
 
 HTTP_SCHEMA = StructType(_event_fields(HTTP_COLUMNS))
 FIREWALL_SCHEMA = StructType(_event_fields(FIREWALL_COLUMNS))
+_ENRICHED_FIELDS = [StructField(n, {"threat_score": IntegerType(), "event_date": DateType()}.get(n, StringType()))
+                    for n in ENRICHED_COLUMNS]
+CURATED_HTTP_SCHEMA = StructType(HTTP_SCHEMA.fields + _ENRICHED_FIELDS)
+CURATED_FIREWALL_SCHEMA = StructType(FIREWALL_SCHEMA.fields + _ENRICHED_FIELDS)
 FETCHED_SCHEMA = StructType([StructField("zone_id", StringType())] + _event_fields(FETCHED_FIELDS))
 
 INCIDENT_SCHEMA = StructType(

@@ -65,6 +65,10 @@ class LogTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> LogTables:
+        """The same folder with some tables replaced, as by the records that arrived last."""
+        return LogTables(self.spark, self.root, {**self._cache, **tables})
+
     @property
     def http(self) -> DataFrame:
         return self.table("http_events")
