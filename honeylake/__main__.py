@@ -2,6 +2,7 @@
 
     python -m honeylake ingest  --tables DIR --out DIR [--run-id ID]
     python -m honeylake refresh --tables DIR --out DIR [--run-id ID]
+    python -m honeylake compact --tables DIR --out DIR [--rows-per-file N]
     python -m honeylake ingest-files --http DIR --firewall DIR --incidents DIR --countries FILE
                                      --feed NAME=FILE ... [--exclude LIST] --out DIR
     python -m honeylake report  NAME (--tables DIR | --published DIR) [--out DIR]
@@ -20,8 +21,9 @@ import argparse
 from datetime import datetime, timezone
 
 from honeylake.operators.exclusion import excluded_addresses
-from honeylake.plans import (activity, approx, classifier, curate, ingest, investigation, maintenance,
-                             members, refresh, threat_reports, traffic)
+from honeylake.plans import (activity, approx, attack_patterns, classifier, clients, compaction, curate, ingest,
+                             investigation, maintenance, members, refresh, suspicion, threat_reports, traffic,
+                             traffic_rules)
 from honeylake.schemas import FIREWALL_SCHEMA, HTTP_SCHEMA
 from honeylake.session import build_session
 from honeylake.sources.files import RawInputs
@@ -61,6 +63,14 @@ REPORTS = {
     "firewall_spikes": activity.firewall_spikes,
     "firewall_blocklist": activity.firewall_blocklist,
     "ingest_reconciliation": activity.ingest_reconciliation,
+    "attack_path_patterns": attack_patterns.attack_path_patterns,
+    "attacker_lookalikes": attack_patterns.attacker_lookalikes,
+    "suspicion_scores": suspicion.suspicion_scores,
+    "heavy_networks": clients.heavy_networks,
+    "rolling_unique_clients": clients.rolling_unique_clients,
+    "regular_callers": clients.regular_callers,
+    "flagged_traffic_rules": traffic_rules.flagged_traffic_rules,
+    "path_randomness": traffic_rules.path_randomness,
     "backfill_report": maintenance.backfill_report,
     "scrub_report": maintenance.scrub_report,
 }
@@ -74,6 +84,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
         p.add_argument("--run-id")
+    p = sub.add_parser("compact")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(REPORTS))
     source = p.add_mutually_exclusive_group(required=True)
@@ -108,6 +122,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest.run_ingest(spark, args.tables, args.out, args.run_id).show()
     elif args.command == "refresh":
         refresh.refresh(curate.Deployment(spark, args.tables), args.out, args.run_id).show(1000)
+    elif args.command == "compact":
+        compaction.compact_log_archive(spark, args.tables, args.out, args.rows_per_file).show(1000)
     elif args.command == "report":
         source = ingest.CuratedRun(spark, args.published) if args.published else args.tables
         given = {k: getattr(args, k) for k in ("token", "bait_path", "min_entropy")
