@@ -53,10 +53,9 @@ def unique_ips(df: DataFrame, unit: str, alias: str, ts: str = "datetime",
 
 
 def incident_type(token_type: Column) -> Column:
-    """Aggregate: what a token's rows say it is; a VPN client goes before a key, else 'UC'."""
-    return (F.when(F.max(token_type == "wireguard"), F.lit(WIREGUARD_INCIDENT))
-            .when(F.max(token_type == "aws_keys"), F.lit(AWS_KEY_INCIDENT))
-            .otherwise(F.lit(UNCLASSIFIED_INCIDENT)))
+    """Aggregate: the greatest label that a token's rows map to, else 'UC'."""
+    labels = F.when(token_type == "aws_keys", AWS_KEY_INCIDENT).when(token_type == "wireguard", WIREGUARD_INCIDENT)
+    return F.coalesce(F.max(labels), F.lit(UNCLASSIFIED_INCIDENT))
 
 
 def span_aggregates(ts: Column) -> list[Column]:

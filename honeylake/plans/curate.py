@@ -112,10 +112,16 @@ class Deployment:
         return rows if "country_name" in rows.columns else with_country(
             rows, self.countries, "clientCountryName")
 
-    def with_http_scores(self, rows: DataFrame) -> DataFrame:
-        """Add score and labels of HTTP clients unless the rows carry them already."""
-        return rows if "threat_score" in rows.columns else with_threat(
-            rows, self.http_scores, "clientIP")
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add score and labels of the clients in ``rows``, unless the rows carry them already.
+
+        The rows are stored first, so that what they were made from is read once; reduce them before.
+        """
+        if "threat_score" in rows.columns:
+            return rows
+        shared_dir(self.spark)
+        rows = rows.checkpoint()
+        return with_threat(rows, self.scores_of(rows, "clientIP"), "clientIP")
 
     def curated_http(self, scores: DataFrame | None = None) -> DataFrame:
         return finish_events(self.enrich(self.http_rows(), scores=scores if scores is not None else self.http_scores), schemas.HTTP_COLUMNS)

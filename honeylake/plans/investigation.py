@@ -73,9 +73,11 @@ def ip_profile(spark: SparkSession, root: str) -> DataFrame:
     # does not expand the much larger request rows.
     tokens = incidents.groupBy(F.col("src_ip").alias("clientIP")).agg(
         F.countDistinct("token").alias("tokens"))
-    out = d.scores.join(activity, "clientIP", "left").join(tokens, "clientIP", "left")
-    for c in ("http_requests", "firewall_events", "incidents", "tokens"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    # Whoever was active is an observed address, so the logs need not be read again for these.
+    shared_dir(spark)
+    activity = activity.checkpoint()
+    out = (activity.join(d.scores_of(activity, "clientIP"), "clientIP").join(tokens, "clientIP", "left")
+           .withColumn("tokens", F.coalesce("tokens", F.lit(0))))
     return out.select("clientIP", "http_requests", "firewall_events", "incidents", "tokens",
                       "first_seen", "last_seen", "threat_score", "matched_feeds")
 
@@ -88,11 +90,12 @@ def zone_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     score join, which also makes the distinct-client count a plain count.
     """
     d = deployment(spark, root)
+    shared_dir(spark)
     h = d.http_rows(payload=False).where(F.col("datetime").isNotNull())
     per_ip = h.groupBy("zone", F.to_date("datetime").alias("day"), "clientIP").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("clientCountryName") == TOR_COUNTRY_CODE).alias("tor"))
-    per_ip = with_threat(per_ip, d.scores, "clientIP")
+        F.count_if(F.col("clientCountryName") == TOR_COUNTRY_CODE).alias("tor")).checkpoint()
+    per_ip = with_threat(per_ip, d.scores_of(per_ip, "clientIP"), "clientIP")
     http_day = per_ip.groupBy("zone", "day").agg(
         F.sum("n").alias("requests"), F.count(F.lit(1)).alias("unique_ips"),
         F.sum(F.when(F.col("threat_score") > 0, F.col("n")).otherwise(F.lit(0))).alias(

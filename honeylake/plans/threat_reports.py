@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from honeylake.functions.timefmt import render
@@ -68,7 +68,7 @@ def threat_consensus_indicators(spark: SparkSession, root: str,
     d = deployment(spark, root)
     pairs = (d.http_rows(payload=False).groupBy("clientIP", "clientCountryName")
              .agg(F.count(F.lit(1)).alias("n")))
-    flagged = d.with_http_scores(pairs).where(F.col("threat_score") > 0)
+    flagged = d.with_scores(pairs).where(F.col("threat_score") > 0)
     named = d.with_country_names(flagged)
     groups = (named.groupBy("threat_score", "matched_feeds", F.col("country_name").alias("country"))
               .agg(F.sum("n").cast("bigint").alias("hits")))
@@ -79,10 +79,18 @@ def threat_consensus_indicators(spark: SparkSession, root: str,
 
 def threat_suspicious_requests(spark: SparkSession, root: str,
                                k: int = PUBLIC_ROWS) -> DataFrame:
-    """The k highest-scoring flagged HTTP requests."""
+    """The k highest-scoring flagged HTTP requests.
+
+    All requests of an address have its score, so only the first k of each can be among them.
+    They are picked before the scores are looked up.
+    """
     d = deployment(spark, root)
-    rows = d.with_http_scores(d.http_rows(payload=False)).where(F.col("threat_score") > 0)
-    rows = d.with_country_names(rows)
+    rows = d.with_country_names(d.http_rows(payload=False))
+    if "threat_score" not in rows.columns:
+        first = Window.partitionBy("clientIP").orderBy(*[F.asc_nulls_last(c) for c in [
+            "datetime", "clientRequestPath", "clientRequestQuery", "country_name"]])
+        rows = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k).drop("nth")
+    rows = d.with_scores(rows).where(F.col("threat_score") > 0)
     out = rows.select(render(F.col("datetime")).alias("datetime"),
                       F.col("clientRequestPath").alias("path"),
                       F.col("clientRequestQuery").alias("query"),

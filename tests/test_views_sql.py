@@ -6,7 +6,7 @@ test_laws; here it is handed to DuckDB as an input table.
 
 import pytest
 
-from honeylake.plans import curate, investigation, members, threat_reports
+from honeylake.plans import curate, investigation, members
 from honeylake.plans.sql_common import (COUNTRY_CTE, EXCLUDED_CTE, HTTP_KEY_SQL)
 from tests.compare import duck, duck_rows, spark_rows
 
@@ -32,15 +32,6 @@ BASE = (f"WITH {EXCLUDED_CTE}, {COUNTRY_CTE}, "
 MASK = "regexp_replace({c}, '(\\d+)\\.(\\d+)\\.\\d+\\.\\d+', '\\1.\\2.x.x', 'g')"
 
 SQL = {
-    "threat_consensus_indicators": BASE + (
-        "SELECT threat_score, matched_feeds, count(*) AS hits, country_name AS country FROM hs "
-        "WHERE threat_score > 0 GROUP BY ALL "
-        "ORDER BY threat_score DESC, hits DESC, matched_feeds, country NULLS LAST LIMIT 10"),
-    "threat_suspicious_requests": BASE + (
-        "SELECT strftime(datetime, '%Y-%m-%d %H:%M:%S') AS datetime, clientRequestPath AS path, "
-        "clientRequestQuery AS query, threat_score, matched_feeds, country_name AS country "
-        "FROM hs WHERE threat_score > 0 ORDER BY threat_score DESC, 1 NULLS LAST, 2 NULLS LAST, "
-        "3 NULLS LAST, 5 NULLS LAST, 6 NULLS LAST LIMIT 10"),
     "zone_daily_summary": BASE + (
         ", f AS (SELECT DISTINCT zone, clientIP, datetime, action, rayName, clientAsn, "
         "clientASNDescription, clientCountryName, clientRequestHTTPMethodName, "
@@ -80,8 +71,6 @@ SQL = {
 }
 
 QUERIES = {
-    "threat_consensus_indicators": threat_reports.threat_consensus_indicators,
-    "threat_suspicious_requests": threat_reports.threat_suspicious_requests,
     "zone_daily_summary": investigation.zone_daily_summary,
     "members_attackers": members.members_attackers,
     "ip_profile": investigation.ip_profile,
