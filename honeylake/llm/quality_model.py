@@ -1,11 +1,12 @@
 """Quality classifier: word vectors by random indexing and a small neural network.
 
 Random indexing gives every token a fixed sparse random vector. A token's word
-vector is the sum of the random vectors of its neighbours over the training
-texts, so tokens used alike get alike vectors. A document is the mean of the word
+vector is the sum of the random vectors of its neighbours over all documents,
+so tokens used alike get alike vectors. A document is the mean of the word
 vectors of its whole text. A two-layer network turns that mean into a score, and
 a temperature fitted on texts that the network has not seen makes the score a
-probability.
+probability. Neighbours are summed and documents pooled by Spark tasks; the
+Spark driver holds one table of token rows and a bounded number of pooled texts.
 
 Tokens are runs of lower-case or other letters, of capitals, of digits, or of one
 punctuation mark repeated. They are hashed into a fixed number of rows, which
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from honeylake.llm.common import held_out
 from honeylake.llm.spans import by_row, pieces, span_hashes, text_buffer
 
-# The network is fitted on a sample of about this many labelled texts.
+# The network is fitted on at most this many different labelled texts.
 TRAINING_TEXTS = 8_000
 TOKEN_ROWS = 1 << 16
 WIDTH = 48
@@ -69,26 +70,53 @@ def _index_vectors() -> np.ndarray:
     return ((draw == 0).astype(np.float32) - (draw == 1)).astype(np.float32)
 
 
-def _word_vectors(token_rows: list[np.ndarray]) -> np.ndarray:
-    """Sum of the neighbours' random vectors for every token row, at unit length.
+def _neighbour_sums(texts: DataFrame) -> np.ndarray:
+    """For every token row: the sum of its neighbours' random vectors, and how often it occurs."""
+    columns = [f"n{i}" for i in range(WIDTH + 1)]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, seen = _index_vectors(), np.zeros((TOKEN_ROWS, WIDTH + 1), np.int64)
+        for batch in batches:
+            data, offsets = text_buffer(batch["text"])
+            for a, b in pieces(offsets, 100_000):
+                rows, first = _tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                # Long texts are summed in steps of bounded memory that overlap by the neighbours.
+                text = np.repeat(np.arange(b - a), np.diff(first))
+                for at in range(0, len(rows), 40_000):
+                    low, high = max(at - NEIGHBOURS, 0), min(at + 40_000 + NEIGHBOURS, len(rows))
+                    near, own = index[rows[low:high]], text[low:high, None]
+                    around = np.zeros_like(near)
+                    for gap in range(1, NEIGHBOURS + 1):
+                        same = own[gap:] == own[:-gap]
+                        around[gap:] += near[:-gap] * same
+                        around[:-gap] += near[gap:] * same
+                    here = rows[at:at + 40_000]
+                    order = np.argsort(here, kind="stable")
+                    start = np.flatnonzero(np.diff(here[order], prepend=-1))
+                    token = here[order[start]]
+                    seen[token, :WIDTH] += np.add.reduceat(around[at - low:][order], start, axis=0).astype(np.int64)
+                    seen[token, WIDTH] += np.diff(start, append=len(here))
+        used = np.flatnonzero(seen[:, WIDTH])
+        for part in np.array_split(used, len(used) // 10_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, seen[part].T)], ["token", *columns])
+
+    parts = texts.select("text").mapInArrow(sums, ", ".join(f"{c} long" for c in ["token", *columns]))
+    total = np.zeros((TOKEN_ROWS, WIDTH + 1), np.float32)
+    # One row for each token row, whatever the number of documents.
+    for batch in parts.groupBy("token").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_batches():
+        total[batch["token"].to_numpy()] = np.stack([batch[c].to_numpy() for c in columns], 1)
+    return total
+
+
+def _word_vectors(texts: DataFrame) -> np.ndarray:
+    """The word vector of every token row, at unit length.
 
     Each token counts as its own neighbour once, so rare tokens have a vector too.
     What all tokens have in common, their neighbourhood to frequent words, is taken out.
     """
-    index = _index_vectors()
-    seen = index.copy()
-    for rows in token_rows:
-        for gap in range(1, NEIGHBOURS + 1):
-            pair = np.stack([np.concatenate([rows[:-gap], rows[gap:]]),
-                             np.concatenate([rows[gap:], rows[:-gap]])], 1)
-            order = np.argsort(pair[:, 0], kind="stable")
-            pair = pair[order]
-            if len(pair):
-                first = np.flatnonzero(np.diff(pair[:, 0], prepend=-1))
-                seen[pair[first, 0]] += np.add.reduceat(index[pair[:, 1]], first, axis=0)
-    seen = _unit(seen)
-    uses = np.bincount(np.concatenate(token_rows), minlength=TOKEN_ROWS)
-    return _unit(seen - uses @ seen / max(uses.sum(), 1))
+    total = _neighbour_sums(texts)
+    seen, uses = _unit(_index_vectors() + total[:, :WIDTH]), total[:, WIDTH]
+    return _unit(seen - uses @ seen / max(uses.sum(), 1)).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -144,21 +172,34 @@ def _fit_network(x: np.ndarray, y: np.ndarray) -> dict:
     return net | fixed | {"temperature": heat[int(np.argmin(loss))] if len(late) else 1.0}
 
 
-def learn_quality(labelled: DataFrame, most: int = TRAINING_TEXTS) -> dict:
-    """Fit the model on (text, label) rows: a sample of about ``most`` of them."""
-    labelled = labelled.where("label is not null").select("text", "label")
-    n = labelled.count()
-    # Equal texts are sampled alike, wherever they stand.
-    share = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, most / max(n, 1))
-    rows = labelled.where(share).toArrow()
-    y = rows["label"].to_numpy().astype(float)
-    if len(set(y)) < 2:
-        return {"constant": float(y.mean()) if len(y) else 0.5}
-    data, offsets = text_buffer(pa.concat_arrays(rows["text"].cast(pa.large_string()).chunks))
-    parts = [(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in pieces(offsets, 100_000)]
-    vectors = _word_vectors([_tokens(*p)[0] for p in parts])
-    x = np.concatenate([_pooled(vectors, *p) for p in parts])
-    return {"vectors": vectors.astype(np.float32), "net": _fit_network(x, y)}
+def learn_quality(labelled: DataFrame, texts: DataFrame | None = None, most: int = TRAINING_TEXTS) -> dict:
+    """Fit the model on (text, label) rows, and the word vectors on all ``texts``, by default the same.
+
+    The network sees at most ``most`` different pairs of text and label, chosen by their hashes.
+    """
+    labelled = labelled.where("label is not null").select(
+        F.xxhash64(F.lit("sample"), "text", "label").alias("key"), "text", F.col("label").cast("double").alias("label"))
+    n, low, high = labelled.agg(F.approx_count_distinct("key"), F.min("label"), F.max("label")).first()
+    if low == high:
+        return {"constant": 0.5 if low is None else low}
+    vectors = _word_vectors(labelled if texts is None else texts)
+    shared = labelled.sparkSession.sparkContext.broadcast(vectors)
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch["text"])
+            for a, b in pieces(offsets):
+                x = _pooled(shared.value, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([part["key"], part["label"], pa.array(list(x))], ["key", "label", "x"])
+
+    # Somewhat more than needed are pooled, as the number of different texts is an estimate.
+    share = F.pmod("key", F.lit(1 << 20)) < int((1 << 20) * min(1.0, 1.2 * most / n))
+    sample = (labelled.where(share).mapInArrow(pool, "key long, label double, x array<double>")
+              .groupBy("key", "label").agg(F.first("x").alias("x")).orderBy("key").limit(most).toArrow())
+    shared.unpersist()
+    x = np.stack(sample["x"].to_numpy())
+    return {"vectors": vectors, "net": _fit_network(x, sample["label"].to_numpy())}
 
 
 def score_quality(docs: DataFrame, model: dict) -> DataFrame:
@@ -189,13 +230,13 @@ def quality_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The documents that score at least ``GOOD_FROM``, with all their columns."""
-    return score_quality(docs, learn_quality(training)).where(F.col("score") >= GOOD_FROM).select("document.*")
+    return score_quality(docs, learn_quality(training, docs)).where(F.col("score") >= GOOD_FROM).select("document.*")
 
 
 def document_quality_scores(spark, tables: str) -> DataFrame:
     """Quality score of every document, learned from the labels not held out."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scored = score_quality(docs.select("doc_id", "text"), learn_quality(quality_training_rows(docs, labels)))
+    scored = score_quality(docs.select("doc_id", "text"), learn_quality(quality_training_rows(docs, labels), docs))
     return scored.select("document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -37,6 +37,8 @@ _PAIR_BITS = 21
 _NEVER = np.int64(1) << 60
 
 
+# Bytes of text, and of new words in it, that a worker encodes at once.
+TEXT_BYTES, WORD_BYTES = 4_000_000, 400_000
 # Encoded words that a worker remembers at most, about 80 MB; then it starts anew.
 REMEMBERED_WORDS = 2_000_000
 
@@ -302,7 +304,7 @@ def _encode_words(m: PieceModel, data: np.ndarray, starts: np.ndarray, ends: np.
     for n in np.unique(size[~slow]):
         rows = np.flatnonzero(size == n)
         # Few long words at a time keep the tables small.
-        for part in np.array_split(rows, len(rows) * int(n) // 1_000_000 + 1):
+        for part in np.array_split(rows, len(rows) * int(n) // WORD_BYTES + 1):
             ids, counts[part] = _viterbi(m, data[starts[part][:, None] + np.arange(n)])
             found.append(ids)
             order.append(part)
@@ -354,8 +356,10 @@ def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["document"], encode_texts(shared.value, batch["text"])], ["document", "ids"])
+            for a, b in pieces(text_buffer(batch["text"])[1], TEXT_BYTES):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays(
+                    [part["document"], encode_texts(shared.value, part["text"])], ["document", "ids"])
 
     rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("document"), F.col(text).alias("text"))
     return rows.mapInArrow(encode, f"document {rows.schema['document'].dataType.simpleString()}, ids array<int>")
@@ -367,16 +371,19 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["document"], decode_ids(shared.value, batch["ids"])], ["document", "text"])
+            ids = batch["ids"].offsets.to_numpy().astype(np.int64) if len(batch) else np.zeros(1, np.int64)
+            for a, b in pieces(ids, TEXT_BYTES // 4):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays(
+                    [part["document"], decode_ids(shared.value, part["ids"])], ["document", "text"])
 
     kind = encoded.schema["document"].dataType.simpleString()
     return encoded.select("document", "ids").mapInArrow(decode, f"document {kind}, text string")
 
 
 def encode_stage(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """The documents with their ids and number of ids in place of the text."""
-    encoded = encode_documents(docs, load_pieces(path))
+    """The documents with their ``ids`` and ``n_ids`` in place of the text, and of columns so named."""
+    encoded = encode_documents(docs.drop("ids", "n_ids"), load_pieces(path))
     return encoded.select("document.*", "ids", F.size("ids").alias("n_ids"))
 
 
