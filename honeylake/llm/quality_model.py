@@ -98,9 +98,9 @@ def _neighbour_sums(texts: DataFrame) -> np.ndarray:
                     seen[token, WIDTH] += np.diff(start, append=len(here))
         used = np.flatnonzero(seen[:, WIDTH])
         for part in np.array_split(used, len(used) // 10_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, seen[part].T)], ["token", *columns])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in (part, *seen[part].T)], ["token", *columns])
 
-    parts = texts.select("text").mapInArrow(sums, ", ".join(f"{c} long" for c in ["token", *columns]))
+    parts = texts.select("text").mapInArrow(sums, ", ".join(f"{c} int" for c in ["token", *columns]))
     total = np.zeros((TOKEN_ROWS, WIDTH + 1), np.float32)
     # One row for each token row, whatever the number of documents.
     for batch in parts.groupBy("token").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_batches():
@@ -175,11 +175,12 @@ def _fit_network(x: np.ndarray, y: np.ndarray) -> dict:
 def learn_quality(labelled: DataFrame, texts: DataFrame | None = None, most: int = TRAINING_TEXTS) -> dict:
     """Fit the model on (text, label) rows, and the word vectors on all ``texts``, by default the same.
 
-    The network sees at most ``most`` different pairs of text and label, chosen by their hashes.
+    The network sees at most ``most`` different pairs of text and label. They are chosen by the
+    text's hash alone, so that a join that brings in the labels only moves the chosen texts.
     """
     labelled = labelled.where("label is not null").select(
-        F.xxhash64(F.lit("sample"), "text", "label").alias("key"), "text", F.col("label").cast("double").alias("label"))
-    n, low, high = labelled.agg(F.approx_count_distinct("key"), F.min("label"), F.max("label")).first()
+        F.xxhash64(F.lit("sample"), "text").alias("key"), "text", F.col("label").cast("double").alias("label"))
+    n, low, high = labelled.agg(F.count("label"), F.min("label"), F.max("label")).first()
     if low == high:
         return {"constant": 0.5 if low is None else low}
     vectors = _word_vectors(labelled if texts is None else texts)
@@ -193,10 +194,10 @@ def learn_quality(labelled: DataFrame, texts: DataFrame | None = None, most: int
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([part["key"], part["label"], pa.array(list(x))], ["key", "label", "x"])
 
-    # Somewhat more than needed are pooled, as the number of different texts is an estimate.
+    # Somewhat more than needed are pooled, as some texts are equal.
     share = F.pmod("key", F.lit(1 << 20)) < int((1 << 20) * min(1.0, 1.2 * most / n))
     sample = (labelled.where(share).mapInArrow(pool, "key long, label double, x array<double>")
-              .groupBy("key", "label").agg(F.first("x").alias("x")).orderBy("key").limit(most).toArrow())
+              .groupBy("key", "label").agg(F.first("x").alias("x")).orderBy("key", "label").limit(most).toArrow())
     shared.unpersist()
     x = np.stack(sample["x"].to_numpy())
     return {"vectors": vectors, "net": _fit_network(x, sample["label"].to_numpy())}
