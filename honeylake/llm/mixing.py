@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from honeylake.llm.common import SPACES, bind, cut, join_table, with_row_keys, words
+from honeylake.llm.common import bind, cut, join_table, with_row_keys, words
 
 SEED = 17
 # Documents in one range of keys, on average.
@@ -105,26 +105,17 @@ def sample_mixture(docs: DataFrame, *more: str) -> DataFrame:
     return mix_sources(sized, cut(source_targets(cycled_weights(sizes))), *more)
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its n-th word and the space after it."""
-    parts = F.split(F.regexp_replace(text, f"^[{SPACES}]+", ""), f"(?<=[{SPACES}])(?=[^{SPACES}])")
-    return F.array_join(F.slice(parts, F.lit(1), n.cast("int")), "")
-
-
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with all its columns.
+    """The mix itself: each document as often as it is taken, whole and with all its columns.
 
-    The last copy of a document at the stop holds only its first words. Rows that
-    share a doc_id, or have none, are each taken as often as the mix says.
+    The document at which a source meets its target is written or left out, whichever comes
+    nearer to the target. Rows that share a doc_id, or have none, are each taken as often as the mix says.
     """
     rows = with_row_keys(docs)
-    amounts = sample_mixture(rows, "_row").where("taken > 0").select("_row", "taken", "size")
-    joined = rows.select("_row", F.struct(*docs.columns).alias("d")).join(amounts, "_row")
-    copies = joined.select("d", "taken", "size", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(left >= F.col("size"), F.col("d.text")).otherwise(first_words(F.col("d.text"), left))
-    return copies.select(*[text.alias(c) if c == "text" else F.col("d")[c].alias(c) for c in docs.columns])
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    amounts = sample_mixture(rows, "_row").where("taken > 0").select("_row", copies.alias("copies"))
+    joined = rows.select("_row", F.struct(*docs.columns).alias("d")).join(amounts.where("copies > 0"), "_row")
+    return joined.select("d", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("d.*")
 
 
 def source_mixture(spark, tables: str) -> DataFrame:

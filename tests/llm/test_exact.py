@@ -81,10 +81,11 @@ def test_mix_meets_its_targets(docs):
         assert r.taken <= 2 * r["size"]
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     assert sum(target.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
-    copied = Counter()
-    for r in mixing.mixed_documents(docs).collect():
-        copied[r.doc_id] += len(WORD.findall(r.text))
-    assert copied == Counter({r.doc_id: r.taken for r in rows if r.taken})
+    # Documents are written whole, the last one if that comes nearer to the target.
+    whole = {r.doc_id: r.text for r in docs.collect()}
+    copied = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(docs).collect())
+    assert copied == Counter({(r.doc_id, whole[r.doc_id]): int(r.taken / r["size"] + 0.5) for r in rows
+                              if 2 * r.taken >= r["size"] > 0})
 
 
 def test_search_equals_scoring_everything(docs, texts):

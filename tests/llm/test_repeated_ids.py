@@ -23,4 +23,6 @@ def test_the_mix_holds_what_it_takes_of_each_row(spark):
         taken[r.source] += r.taken
     for r in mixing.mixed_documents(docs).collect():
         mixed[r.source] += len(r.text.split())
-    assert mixed == taken
+        assert (r.doc_id, r.text, r.source) in rows
+    # Texts have up to 11 words and stay whole.
+    assert all(abs(mixed[s] - taken[s]) <= 5.5 for s in taken)
