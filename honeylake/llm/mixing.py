@@ -6,17 +6,15 @@ each document draws an exponential key divided by its quality weight, documents
 are taken in the order of their keys, and a running sum of their sizes says where
 to stop. The document at the stop is taken up to the word that meets the target.
 
-The running sum is never computed over a whole source. Keys are cut into ranges
-of bounded size, ranges are summed first, and only then are documents summed
-within their range. Keys depend on the document id and the seed alone, so reruns
+The running sum is never computed over a whole source. Keys are cut into ranges of
+about equal size at their own quantiles, ranges are summed first, and only then are
+documents summed within their range. Keys depend on the document id and the seed alone, so reruns
 agree. Rows with a null source form a source; null and empty texts have size 0 and
 are never taken. Repeated rows draw the same key and count separately.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +25,20 @@ SEED = 17
 RANGE_ROWS = 20_000
 SHARE_OF_ALL = 1.5
 MOST_PASSES = 2.0
+# Shares of a source's keys between which its ranges are cut evenly. They lie closer towards
+# the largest keys, which are spread out further and further.
+LEVELS = [i / 32 for i in range(32)] + [1 - 0.5 ** i for i in range(6, 14)] + [1.0]
 WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 
 
 def quality_weight(tokens: Column) -> Column:
-    """Between 0.1 and 1: the share of different words, low for repetitive texts."""
-    return F.greatest(F.lit(0.1), F.size(F.array_distinct(tokens)) / F.greatest(F.size(tokens), F.lit(1)))
+    """Between 0.1 and 1, low for repetitive texts.
+
+    The logarithm of the number of different words over that of all words: unlike their
+    plain ratio, it hardly falls as an ordinary text gets longer.
+    """
+    return F.greatest(F.lit(0.1), F.log(F.size(F.array_distinct(tokens)) + 1) / F.log(
+        F.greatest(F.size(tokens), F.lit(1)) + 1))
 
 
 def source_targets(sizes: DataFrame, share: float = SHARE_OF_ALL,
@@ -74,15 +80,32 @@ def _sized(docs: DataFrame, *more: str) -> DataFrame:
             .select("doc_id", "source", "m.size", (-F.log(uniform) / F.col("m.weight")).alias("key"), *more))
 
 
+def _in_ranges(sized: DataFrame) -> DataFrame:
+    """Add ``range``: numbers that rise with the keys of a source, about ``RANGE_ROWS`` documents each."""
+    cuts = cut(sized.groupBy("source").agg(
+        F.greatest(F.lit(1), F.ceil(F.count("*") / RANGE_ROWS)).alias("ranges"),
+        F.percentile_approx("key", LEVELS, 1 << 16).alias("cuts")))
+    key, cuts_, levels = F.col("key"), F.col("cuts"), F.array(*map(F.lit, LEVELS))
+
+    def share(at: Column) -> Column:
+        low, high = F.get(cuts_, at), F.get(cuts_, at + 1)
+        part = F.when(high > low, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (key - low) / (high - low)))).otherwise(0.0)
+        return F.least(F.get(levels, at + 1), F.get(levels, at) + part * (F.get(levels, at + 1) - F.get(levels, at)))
+
+    last = len(LEVELS) - 2
+    at = F.greatest(F.lit(0), F.least(F.lit(last), F.size(F.filter(cuts_, lambda c: c <= key)) - 1))
+    return (join_table(sized, cuts, ["source"])
+            .withColumn("range", F.least(F.floor(bind(at, share) * F.col("ranges")), F.col("ranges") - 1))
+            .drop("cuts", "ranges"))
+
+
 def mix_sources(sized: DataFrame, targets: DataFrame, *more: str) -> DataFrame:
     """Add source_size, target and ``taken`` (words, repeats counted) to sized documents.
 
     ``sized`` has doc_id, source, size and key and should be stored; ``targets``
     has source, source_size and target. The columns ``more`` stay and order equal keys.
     """
-    ranges = max(1, math.ceil(sized.count() / RANGE_ROWS))
-    rows = sized.withColumn("range", F.least(
-        F.floor((1 - F.exp(-F.col("key"))) * ranges), F.lit(ranges - 1)).cast("int"))
+    rows = _in_ranges(sized)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = join_table(rows.groupBy("source", "range").agg(F.sum("size").alias("words")), targets, ["source"])
     before = before.select("source", "range", "source_size", "target",
