@@ -88,6 +88,40 @@ def test_mix_meets_its_targets(docs):
                               if 2 * r.taken >= r["size"] > 0})
 
 
+def test_mix_takes_whole_passes_and_then_the_smallest_keys(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 7)
+    keys = {r.doc_id: r.key for r in mixing._sized(docs).collect()}
+    rows = mixing.sample_mixture(docs).collect()
+    sources = sorted({r.source for r in rows})
+    sizes = {s: sum(r["size"] for r in rows if r.source == s) for s in sources}
+    weight, level, full = dict(zip(sources, (5, 2, 1))), 0.0, set()
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        level = rest / sum(weight[s] for s in sources if s not in full)
+        over = {s for s in sources if s not in full and level * weight[s] > 2 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    for s in sources:
+        target = 2 * sizes[s] if s in full else level * weight[s]
+        passes, left = int(target // sizes[s]), round(target % sizes[s])
+        for r in sorted((r for r in rows if r.source == s), key=lambda r: keys[r.doc_id]):
+            part = min(left, r["size"])
+            assert r.target == pytest.approx(target) and r.taken == passes * r["size"] + part
+            left -= part
+
+
+def test_ranges_of_keys_are_about_equal(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 100)
+    # Keys as low weights make them: most are large.
+    sized = spark.range(40_000).selectExpr("if(id % 4 = 0, 'a', null) AS source", "-ln(rand(5)) / 0.3 AS key")
+    rows = mixing._in_ranges(sized.cache())
+    ranges = rows.groupBy("source", "range").agg({"key": "min", "*": "count"}).collect()
+    assert max(r["count(1)"] for r in ranges) < 300 and len(ranges) > 350
+    in_order = sorted(ranges, key=lambda r: (r.source or "", r.range))
+    assert in_order == sorted(ranges, key=lambda r: (r.source or "", r["min(key)"]))
+
+
 def test_search_equals_scoring_everything(docs, texts):
     words = [Counter(WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t))) for t in texts]
     uses, mean = Counter(w for c in words for w in c), sum(c.total() for c in words) / len(words)
@@ -119,11 +153,23 @@ def test_slots_are_a_permutation_and_shards_hold_every_sequence(docs, texts, tmp
         assert sorted(training_order.slots(np.arange(n), n)) == list(range(n))
     model = sentencepiece.load_pieces()
     rows = training_order.write_training_order(docs, str(tmp_path), model, length=16, shard_rows=50).collect()
-    rows.sort(key=lambda r: r.slot)
-    assert [r.slot for r in rows] == list(range(len(rows)))
     ids = sentencepiece.encode_texts(model, pa.array(texts)).to_pylist()
-    read = training_order.read_sequences(str(tmp_path), 30, len(rows), 16, 50)
-    assert [x.tolist() for x in read] == [ids[r.doc_id][16 * r.part:16 * r.part + 16] for r in rows[30:]]
+    sequences = max(r.slot for r in rows) + 1
+    read = [x.tolist() for x in training_order.read_sequences(str(tmp_path), 0, sequences + 9, 16, 50)]
+    assert len(read) == sequences
+    assert read[70:90] == [x.tolist() for x in training_order.read_sequences(str(tmp_path), 70, 20, 16, 50)]
+    # Only the last sequence of each of the three partitions may be short.
+    assert sum(len(x) < 16 for x in read) <= 3
+    found, parts, used = {}, Counter(), Counter()
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.part)):
+        start = (r.offset % (2 * 16 + 2) - 2) // 2
+        assert r.offset // (2 * 16 + 2) == r.slot % 50 and r.file == f"shard-{r.slot // 50:06d}.bin"
+        assert r.part == parts[r.doc_id]
+        found.setdefault(r.doc_id, []).extend(read[r.slot][start:start + r.n_ids])
+        parts[r.doc_id] += 1
+        used[r.slot] += r.n_ids
+    assert found == dict(enumerate(ids))
+    assert [used[i] for i in range(sequences)] == [len(x) for x in read]
 
 
 def test_chat_reads_back_control_strings(spark):
