@@ -37,6 +37,8 @@ LENGTH = 512
 SHARD_ROWS = 32_768
 KEY = 2027
 ROUNDS = 4
+# How stored sequences are compressed: ids repeat over long distances, so large pages pay.
+DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(8 << 20)}
 
 
 def slots(numbers: np.ndarray, count: int, key: int = KEY) -> np.ndarray:
@@ -106,8 +108,9 @@ def _stored_sequences(docs: DataFrame, model: PieceModel, length: int) -> DataFr
                                           ["task", "row", "docs", "ids"])
 
     path = new_work_path(docs.sparkSession, "sequences")
-    docs.select("doc_id", "text").mapInArrow(
-        cut_up, f"task long, row long, docs {_parts(docs)}, ids binary").write.option("compression", "zstd").parquet(path)
+    sequences = docs.select("doc_id", "text").mapInArrow(
+        cut_up, f"task long, row long, docs {_parts(docs)}, ids binary")
+    sequences.write.options(**DENSE).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
