@@ -1,5 +1,7 @@
 """Backfill and scrub on the archive layout: results, reruns and emptied files."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from honeylake import schemas
@@ -72,3 +74,21 @@ def test_backfill_report_has_every_slot(spark, sf0001):
     assert rows[0].slot_date == "2026-11-16" and rows[0].slot_hour == "00"
     assert rows[-1].slot_date == "2026-11-30" and rows[-1].slot_hour == "11"
     assert all(r.written == (r.events > 0) for r in rows)
+
+
+def test_archive_takes_far_less_space_than_its_text(spark, scratch):
+    # Made-up requests for the test.
+    rows = spark.range(4000).selectExpr("'shop.example' AS zone", "concat('192.0.2.', id % 200) AS clientIP",
+                                        "'firewall/2026-11-01/00.json' AS source_file")
+    for c in schemas.FIREWALL_SCHEMA.fields:
+        if c.name not in rows.columns:
+            rows = rows.withColumn(c.name, F.lit("7").try_cast(c.dataType))
+    rows = rows.select(*schemas.FIREWALL_COLUMNS)
+    text = archive.archive_lines(rows, schemas.FIREWALL_COLUMNS).agg(F.sum(F.length("value"))).first()[0]
+    archive.import_archive(rows, f"{scratch}/archive", schemas.FIREWALL_COLUMNS)
+    M.scrub_archive_files(spark, f"{scratch}/archive", schemas.FIREWALL_SCHEMA,
+                          exclusion_from_text(spark, "192.0.2.7"), f"{scratch}/run")
+    for folder in ("archive", "run"):
+        size = sum(f.stat().st_size for f in Path(scratch, folder).rglob("*") if f.is_file())
+        assert size < text / 5
+    assert archive.read_archive(spark, f"{scratch}/archive", schemas.FIREWALL_SCHEMA).count() == 3980
