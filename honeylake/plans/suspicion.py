@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from honeylake.plans.curate import Deployment, deployment
-from honeylake.session import shared_dir
+from honeylake.session import shared_dir, stored
 
 DAMPING, TOLERANCE = 0.85, 1e-10
 
@@ -26,19 +26,24 @@ def spread(flags: DataFrame, visits: DataFrame, damping: float = DAMPING, tolera
     conjugate gradients it needs no totals over all addresses.
     """
     shared_dir(flags.sparkSession)
-    widths = visits.groupBy("path").agg(F.count("*").alias("width")).where("width > 1")
-    links = visits.join(widths, "path").select("clientIP", "path", "width").checkpoint()
+    # Paths and kinds of addresses get numbers, as every step of the iteration shuffles all their links.
+    widths = (visits.groupBy("path").agg(F.count("*").alias("width")).where("width > 1")
+              .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    links = stored(visits.join(widths, "path").select("clientIP", F.col("number").alias("path"), "width"), "links")
     # Two sums over hashes tell sets of paths apart without collecting them.
     marks = [F.sum(F.xxhash64(F.lit(seed), "path").cast("decimal(38,0)")) for seed in (1, 2)]
     alike = (links.groupBy("clientIP").agg(F.struct(F.count("*"), *marks).alias("paths")).join(flags, "clientIP")
              .select("clientIP", "flag", F.sha2(F.to_json(F.struct("flag", "paths")), 256).alias("kind")).checkpoint())
-    kinds = alike.groupBy("kind").agg(F.first("flag").alias("flag"), F.count("*").alias("members"),
-                                      F.min("clientIP").alias("clientIP")).checkpoint()
-    shares = (kinds.join(links, "clientIP").select("kind", "path", "members", "width").checkpoint())
+    kinds = (alike.groupBy("kind").agg(F.first("flag").alias("flag"), F.count("*").alias("members"),
+                                       F.min("clientIP").alias("clientIP"))
+             .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    alike = alike.join(kinds.select("kind", "number"), "kind").select("clientIP", F.col("number").alias("kind"))
+    kinds = kinds.drop("kind").withColumnRenamed("number", "kind")
+    shares = stored(kinds.join(links, "clientIP").select("kind", "path", "members", "width"), "shares")
     weight = shares.groupBy("kind").agg(F.sum(1 / F.col("width")).alias("weight"))
-    shares = shares.join(weight, "kind").select(
+    shares = stored(shares.join(weight, "kind").select(
         "kind", "path", (F.col("members") / F.col("width")).alias("given"),
-        (1 / F.col("width") / F.col("weight")).alias("taken")).checkpoint()
+        (1 / F.col("width") / F.col("weight")).alias("taken")), "shares")
 
     # The equations' eigenvalues lie between 1 - damping and 1.
     middle, half = 1 - damping / 2, damping / 2

@@ -4,6 +4,7 @@ import ipaddress
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import median_low
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from honeylake.plans import clients, suspicion
 from honeylake.plans.curate import Deployment
+from honeylake.session import shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +117,18 @@ def test_heavy_networks(spark, deployed, requests, min_share):
         net = ipaddress.ip_network(r.network)
         found[net.version, int(net.network_address), net.prefixlen] = (r.own_requests, r.requests, r.addresses)
     assert found == wanted and wanted
+
+
+def test_long_paths_are_stored_once_and_not_for_every_visitor(spark):
+    def stored_bytes():
+        root = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+    # Made-up visits for the test: 4,000 to 20 paths of 5,000 characters.
+    visits = spark.range(4000).selectExpr("concat('192.0.2.', id div 20) AS clientIP",
+                                          "concat(id % 20, repeat('x', 5000)) AS path")
+    flags = visits.selectExpr("clientIP", "cast(clientIP = '192.0.2.7' AS int) AS flag").distinct()
+    before = stored_bytes()
+    found = suspicion.spread(flags, visits)
+    assert stored_bytes() - before < 4000 * 5000 / 4
+    assert found.count() == 200
