@@ -39,11 +39,8 @@ def spread(flags: DataFrame, visits: DataFrame, damping: float = DAMPING, tolera
              .withColumn("number", F.monotonically_increasing_id()).checkpoint())
     alike = alike.join(kinds.select("kind", "number"), "kind").select("clientIP", F.col("number").alias("kind"))
     kinds = kinds.drop("kind").withColumnRenamed("number", "kind")
-    shares = stored(kinds.join(links, "clientIP").select("kind", "path", "members", "width"), "shares")
+    shares = stored(kinds.join(links, "clientIP").select("kind", "path", "width"), "shares")
     weight = shares.groupBy("kind").agg(F.sum(1 / F.col("width")).alias("weight"))
-    shares = stored(shares.join(weight, "kind").select(
-        "kind", "path", (F.col("members") / F.col("width")).alias("given"),
-        (1 / F.col("width") / F.col("weight")).alias("taken")), "shares")
 
     # The equations' eigenvalues lie between 1 - damping and 1.
     middle, half = 1 - damping / 2, damping / 2
@@ -51,15 +48,17 @@ def spread(flags: DataFrame, visits: DataFrame, damping: float = DAMPING, tolera
     rate = sigma - math.sqrt(sigma * sigma - 1)
     steps, rho = math.ceil(math.log(tolerance) / math.log(rate)), 1 / sigma
     # value: suspicion so far; rest: what the equations still lack; step: the next change.
-    state = kinds.select("kind", F.lit(0.0).alias("value"), ((1 - damping) * F.col("flag")).alias("rest"))
+    state = kinds.join(weight, "kind").select("kind", "members", "weight", F.lit(0.0).alias("value"),
+                                              ((1 - damping) * F.col("flag")).alias("rest"))
     state = state.withColumn("step", F.col("rest") / middle).checkpoint()
     for _ in range(steps):
-        of_paths = shares.join(state, "kind").groupBy("path").agg(F.sum(F.col("given") * F.col("step")).alias("mean"))
-        passed = shares.join(of_paths, "path").groupBy("kind").agg(F.sum(F.col("taken") * F.col("mean")).alias("mean"))
+        given = state.select("kind", (F.col("members") * F.col("step")).alias("given"))
+        of_paths = shares.join(given, "kind").groupBy("path").agg(F.sum(F.col("given") / F.col("width")).alias("mean"))
+        passed = shares.join(of_paths, "path").groupBy("kind").agg(F.sum(F.col("mean") / F.col("width")).alias("taken"))
         following = 1 / (2 * sigma - rho)
-        rest = F.col("rest") - F.col("step") + damping * F.col("mean")
+        rest = F.col("rest") - F.col("step") + damping * F.col("taken") / F.col("weight")
         state = (state.join(passed, "kind").select(
-            "kind", (F.col("value") + F.col("step")).alias("value"), rest.alias("rest"), "step")
+            "kind", "members", "weight", (F.col("value") + F.col("step")).alias("value"), rest.alias("rest"), "step")
             .withColumn("step", following * rho * F.col("step") + 2 * following / half * F.col("rest")).checkpoint())
         rho = following
     found = alike.join(state, "kind").select("clientIP", "value")
