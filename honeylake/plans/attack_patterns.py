@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from honeylake.session import shared_dir
 
 MIN_SHARE = 0.02
 FEWEST_PATHS, MIN_SIMILARITY, MOST_LOOKALIKES = 5, 0.3, 10
+# Items of all sets in a part, and into how many parts all sets are dealt at least.
+PART_ITEMS, FEWEST_PARTS = 1_000_000, 32
 
 
 def attackers(d: Deployment) -> DataFrame:
@@ -83,41 +88,76 @@ def attack_path_patterns(spark: SparkSession, root: str | Deployment, min_share:
     return common_sequences(visits.checkpoint(), min_share)
 
 
+def closest_sets(asking: pa.Table, others: pa.Table, min_similarity: float, most: int) -> pa.Table:
+    """For each set of ``asking``, the ``most`` similar ones of ``others``, ties to the smaller name.
+
+    The rows of ``others`` are listed by item, so that shared items are counted for all of them at once.
+    """
+    others = others.sort_by("other_set")
+    size = pc.list_value_length(others["other_items"]).to_numpy()
+    items = pc.list_flatten(others["other_items"]).to_numpy()
+    order = np.argsort(items, kind="stable")
+    holder = np.repeat(np.arange(len(size)), size)[order]
+    asked, length = pc.list_flatten(asking["items"]).to_numpy(), pc.list_value_length(asking["items"]).to_numpy()
+    start, stop = (np.searchsorted(items[order], asked, side) for side in ("left", "right"))
+    ends, chosen, likeness = np.cumsum(length), [np.zeros(0, np.int64)], [np.zeros(0)]
+    for a, b in zip(ends - length, ends):
+        both = np.bincount(np.concatenate([holder[i:j] for i, j in zip(start[a:b], stop[a:b])]), minlength=len(size))
+        similarity = both / (size + (b - a) - both)
+        near = np.flatnonzero(similarity >= min_similarity)
+        best = near[np.argsort(-similarity[near], kind="stable")[:most]]
+        chosen.append(best)
+        likeness.append(similarity[best])
+    one = np.repeat(np.arange(len(length)), [len(best) for best in chosen[1:]])
+    return pa.table({"one": asking["set"].take(pa.array(one)),
+                     "other_set": others["other_set"].take(pa.array(np.concatenate(chosen))),
+                     "similarity": np.concatenate(likeness)})
+
+
 def most_similar(sets: DataFrame, chosen: DataFrame, min_similarity: float = MIN_SIMILARITY,
                  most: int = MOST_LOOKALIKES) -> DataFrame:
     """For each ``chosen`` owner, the owners of the most similar sets: owner, other, similarity.
 
     ``sets`` has one row per owner and item. Owners of equal sets are compared as one, and only
-    as many of them are kept as can appear in a result. Two sets that are similar enough must share an
-    item among the rarest of each, so only sets that do are compared, exactly.
+    as many of them are kept as can appear in a result. All sets are dealt into parts, and each part of the
+    chosen ones meets each part of all. Only the best of each meeting go on, so the many
+    pairs that share an item are neither stored nor shuffled.
     """
     shared_dir(sets.sparkSession)
-    rarity = sets.groupBy("item").agg(F.count("*").alias("n"))
-    owned = (sets.join(rarity, "item").groupBy("owner")
-             .agg(F.sort_array(F.collect_list(F.struct("n", F.xxhash64("item").alias("id"))))["id"].alias("items"))
-             .withColumn("set", F.sha2(F.array_join(F.col("items").cast("array<string>"), " "), 256)).checkpoint())
-    in_set = Window.partitionBy("set").orderBy("owner")
-    kept = owned.withColumn("nth", F.row_number().over(in_set)).where(F.col("nth") <= most + 1)
-    different = kept.where("nth = 1").select("set", "items", F.size("items").alias("size")).checkpoint()
+    owned = (sets.groupBy("owner").agg(F.sort_array(F.collect_set(F.xxhash64("item"))).alias("items"))
+             .withColumn("digest", F.sha2(F.array_join(F.col("items").cast("array<string>"), " "), 256)))
+    in_set = Window.partitionBy("digest").orderBy("owner")
+    # A set is named after its first owner.
+    owned = owned.select("owner", "items", F.row_number().over(in_set).alias("nth"),
+                         F.first("owner").over(in_set).alias("set")).checkpoint()
+    kept = owned.where(F.col("nth") <= most + 1)
+    different = owned.where("nth = 1").select("set", "items")
     asking = owned.join(chosen, "owner", "left_semi").select("owner", "set").checkpoint()
+    asked = different.join(asking, "set", "left_semi").checkpoint()
+
+    def parts(rows: DataFrame, fewest: int) -> int:
+        return max(fewest, -(-(rows.agg(F.sum(F.size("items"))).first()[0] or 0) // PART_ITEMS))
+
+    rows, columns = parts(asked, 1), parts(different, FEWEST_PARTS)
+
+    def dealt(part: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
+        return (part.withColumn(own, F.pmod(F.xxhash64(part.columns[0]), F.lit(n)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+                .repartition(rows * columns, "row", "column").groupBy("row", "column"))
 
-    rarest = F.slice("items", F.lit(1), F.col("size") - F.ceil(F.col("size") * min_similarity).cast("int") + 1)
-    keys = different.select("set", "size", F.explode(rarest).alias("item"))
-    one = keys.join(asking, "set", "left_semi").toDF("one", "one_size", "item")
-    near = F.least("size", "one_size") >= F.greatest("size", "one_size") * min_similarity - 1e-6
-    pairs = one.join(keys, "item").where(near).select("one", F.col("set").alias("other")).distinct()
-    a, b = (different.select(F.col("set").alias(name), F.col("items").alias(f"{name}_items")) for name in ("one", "other"))
-    both = F.size(F.array_intersect("one_items", "other_items"))
-    similar = (pairs.join(a, "one").join(b, "other")
-               .select("one", "other", (both / (F.size("one_items") + F.size("other_items") - both)).alias("similarity"))
-               .where(F.col("similarity") >= min_similarity))
+    # Renamed, as the two sides of a cogroup must not share columns.
+    others = different.select(F.col("set").alias("other_set"), F.col("items").alias("other_items"))
+    similar = (dealt(asked, "row", rows, "column", columns).cogroup(dealt(others, "column", columns, "row", rows))
+               .applyInArrow(lambda a, b: closest_sets(a, b, min_similarity, most + 1),
+                             "one string, other_set string, similarity double"))
 
     def best(by: str, n: int, rows: DataFrame) -> DataFrame:
         order = Window.partitionBy(by).orderBy(F.desc("similarity"), "other")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("rank")
 
+    best_sets = best("one", most + 1, similar.withColumn("other", F.col("other_set"))).drop("other")
     members = kept.select(F.col("set").alias("other_set"), F.col("owner").alias("member"))
-    of_sets = best("one", most + 1, similar.withColumnRenamed("other", "other_set").join(members, "other_set")
+    of_sets = best("one", most + 1, best_sets.join(members, "other_set")
                    .select("one", F.col("member").alias("other"), "similarity"))
     return best("owner", most, asking.join(of_sets, F.col("set") == F.col("one"))
                 .where("owner != other").select("owner", "other", "similarity"))

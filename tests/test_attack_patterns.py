@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from honeylake.plans import attack_patterns
@@ -66,3 +67,15 @@ def test_owners_of_equal_sets(spark):
     assert sorted((r.other, r.similarity) for r in result if r.owner == "ip03") == \
         [(f"ip{i:02}", 1.0) for i in range(11) if i != 3]
     assert sorted((r.other, r.similarity) for r in result if r.owner == "x") == [(f"ip{i:02}", 4 / 6) for i in range(10)]
+
+
+def test_only_the_best_of_many_similar_sets_go_on():
+    # All 500 made-up sets share two of three items, so every one of them is similar enough.
+    names = [f"{i:03}" for i in range(500)]
+    items = pa.array([[1, 2, 10 + i // 2] for i in range(500)], pa.list_(pa.int64()))
+    found = attack_patterns.closest_sets(pa.table({"set": names[:3], "items": items[:3]}),
+                                         pa.table({"other_set": names[::-1], "other_items": items[::-1]}), 0.3, 4)
+    assert found.to_pydict() == {
+        "one": ["000"] * 4 + ["001"] * 4 + ["002"] * 4,
+        "other_set": ["000", "001", "002", "003"] * 2 + ["002", "003", "000", "001"],
+        "similarity": [1.0, 1.0, 0.5, 0.5] * 3}
