@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from honeylake import schemas
 from honeylake.operators.exclusion import excluded_addresses, exclusion_from_text
@@ -92,3 +93,13 @@ def test_archive_takes_far_less_space_than_its_text(spark, scratch):
         size = sum(f.stat().st_size for f in Path(scratch, folder).rglob("*") if f.is_file())
         assert size < text / 5
     assert archive.read_archive(spark, f"{scratch}/archive", schemas.FIREWALL_SCHEMA).count() == 3980
+
+
+def test_records_replace_the_files_they_name_and_others_stay(spark, scratch):
+    schema = StructType([StructField("clientIP", StringType()), StructField("source_file", StringType())])
+    rows = spark.createDataFrame([(f"192.0.2.{i}", f"file{i % 3}") for i in range(9)], schema)
+    archive.import_archive(rows, f"{scratch}/archive", schema.names)
+    archive.write_files(spark.createDataFrame([("198.51.100.1", "file0")] * 2, schema),
+                        spark.createDataFrame([("file1",)], "source_file string"), f"{scratch}/archive", schema.names)
+    got = sorted(map(tuple, archive.read_archive(spark, f"{scratch}/archive", schema).collect()))
+    assert got == [("192.0.2.2", "file2"), ("192.0.2.5", "file2"), ("192.0.2.8", "file2")] + [("198.51.100.1", "file0")] * 2
