@@ -39,8 +39,8 @@ def ingest(d: Deployment, out_root: str, run_id: str | None = None) -> str:
     d.scores.write.mode("overwrite").parquet(f"{run_dir}/threat_scores")
     scores = spark.read.parquet(f"{run_dir}/threat_scores")
     d.countries.write.parquet(f"{run_dir}/countries")
-    parts = {"firewall": write_events(d.curated_firewall(scores), out_root, "firewall", run),
-             "http": write_events(d.curated_http(scores), out_root, "http", run)}
+    parts = {"firewall": write_events(d.curated_firewall(scores, True), out_root, "firewall", run, placed=True),
+             "http": write_events(d.curated_http(scores, True), out_root, "http", run, placed=True)}
     newest_first(d.curated_incidents(scores)).write.mode("overwrite").parquet(
         f"{run_dir}/incidents")
     publish(spark, out_root, run_id, run_dir,

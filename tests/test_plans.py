@@ -53,3 +53,12 @@ def test_unique_ips_pushes_the_address_filter(spark, sf0001, capsys):
     traffic.http_unique_ips_per_day(spark, sf0001).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(clientIP)" in plan or "IsNotNull(clientIP)" in plan
+
+
+def test_events_to_store_by_date_are_shuffled_once(spark, sf0001, capsys):
+    d = curate.Deployment(spark, sf0001)
+    rows = d.events_by_date("http", d.http_scores)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, d.curated_http().select(*rows.columns).collect()))
+    rows.explain()
+    after, placed, _ = capsys.readouterr().out.partition("Exchange rangepartitioning(event_date")
+    assert placed and "Exchange hashpartitioning" not in after and "SortMergeJoin" not in after
