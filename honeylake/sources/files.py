@@ -160,5 +160,6 @@ class RawInputs:
 
     @property
     def exclusions(self) -> DataFrame:
-        return self._get("ex", lambda: self.spark.createDataFrame(
-            [(1, self.exclusions_text)], "list_id long, entries string"))
+        # Made of literals, so that Spark knows how short the list is and sends it to the log instead of moving the log.
+        return self._get("ex", lambda: self.spark.range(1).select(
+            F.lit(1).cast("long").alias("list_id"), F.lit(self.exclusions_text).alias("entries")))

@@ -4,8 +4,10 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from honeylake import schemas
+from honeylake.operators.exclusion import drop_excluded, excluded_addresses
 from honeylake.plans.curate import Deployment
 from honeylake.sources.files import (RawInputs, read_countries, read_event_logs, read_feed_files,
                                      read_incidents)
@@ -104,3 +106,13 @@ def test_inferred_read_keeps_unknown_fields(spark, scratch):
     assert df.columns == schemas.HTTP_COLUMNS + ["newField"]
     got = sorted((r.clientIP, r.newField) for r in df.collect())
     assert got == [("10.0.0.1", None), ("10.0.0.2", "7")]
+
+
+def test_excluded_addresses_are_sent_to_the_log(spark, capsys):
+    # Made-up addresses for the test.
+    inputs = RawInputs(spark, "", "", "", "", {}, "192.0.2.1, 192.0.2.2")
+    log = spark.range(5).select(F.concat(F.lit("192.0.2."), "id").alias("clientIP"))
+    kept = drop_excluded(log, excluded_addresses(inputs.exclusions), "clientIP")
+    kept.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert {r.clientIP for r in kept.collect()} == {"192.0.2.0", "192.0.2.3", "192.0.2.4"}
